@@ -26,14 +26,14 @@ PLAYS_COLUMNS = [
 _CARRIED = [c for c in PLAYS_COLUMNS if c not in PLAY_KEY + ["played_at_date", "popularity"]]
 
 
-def _among_most_popular(c: str) -> Column:
+def _among_most_popular(c: str, popularity: str = "popularity") -> Column:
     """Smallest non-NULL ``c`` among the group's rows of highest popularity.
 
     Structs compare field by field: rows with a popularity come first, then
     higher popularity, then non-NULL values, then the value itself.  So the
     minimum struct carries the wanted value in one aggregation pass.
     """
-    pop = F.col("popularity")
+    pop = F.col(popularity)
     ranked = F.struct(
         pop.isNull().alias("no_pop"),
         (-pop).alias("neg_pop"),
@@ -43,16 +43,25 @@ def _among_most_popular(c: str) -> Column:
     return F.min(ranked)["value"].alias(c)
 
 
+def best_rows(rows: DataFrame, key: list[str], carried: list[str], popularity: str = "popularity") -> DataFrame:
+    """One row per ``key`` (NULLs equal) keeping the highest ``popularity``.
+
+    Every ``carried`` column is the smallest non-NULL value among the rows
+    with that popularity (all rows if none has one).  One aggregation pass.
+    """
+    return rows.groupBy(*key).agg(
+        F.max(popularity).alias(popularity),
+        *[_among_most_popular(c, popularity) for c in carried],
+    )
+
+
 def plays(tracks: DataFrame) -> DataFrame:
     """One row per distinct (listener_id, track_id, played_at), NULLs equal.
 
     ``popularity`` is the group's highest; every other column is the smallest
     value among the rows with that popularity (all rows if none has one).
     """
-    reduced = tracks.groupBy(*PLAY_KEY).agg(
-        F.max("popularity").alias("popularity"),
-        *[_among_most_popular(c) for c in _CARRIED],
-    )
+    reduced = best_rows(tracks, PLAY_KEY, _CARRIED)
     return reduced.select(
         *[
             F.to_date("played_at").alias("played_at_date") if c == "played_at_date" else F.col(c)

@@ -21,7 +21,8 @@ TRACK_COLUMNS = [*PLAY_COLUMNS, "played_at_date", "listener_id"]
 LANDED_KEY = [*PLAY_COLUMNS, "listener_id"]
 
 
-def _typed(landed: DataFrame) -> list[Column]:
+def typed_columns() -> list[Column]:
+    """The ``tracks`` columns computed from landed text columns, in order."""
     played_at = local_wall_clock(F.col("played_at"))
     typed = {
         "played_at": played_at.alias("played_at"),
@@ -39,7 +40,7 @@ def distinct_landed(landed: DataFrame) -> DataFrame:
 def to_tracks(rows: DataFrame) -> DataFrame:
     """Type landed text: local wall-clock ``played_at`` to the second, its date,
     and ``album_release_date`` as a DATE.  No deduplication."""
-    return rows.select(*_typed(rows))
+    return rows.select(*typed_columns())
 
 
 def clean_tracks(landed: DataFrame) -> DataFrame:

@@ -95,14 +95,17 @@ def ingest_plays(
     tz: str = DEFAULT_TZ,
     url_key: str = URL_KEY,
     same_day_only: bool = True,
+    dedup_polls: bool = True,
 ) -> DataFrame:
     """Landed play rows: items played on the poll's own local day.
 
     Items with an unparsable ``played_at`` are dropped.  ``batch_id`` names
     the poll's landing batch.  With ``same_day_only=False`` every valid item
-    is kept, which is how a backfill lands earlier days.
+    is kept, which is how a backfill lands earlier days.  ``dedup_polls``
+    removes redelivered documents first; a stream leaves that to its own
+    row deduplication.
     """
-    rows = flatten_items(unique_polls(polls), url_key)
+    rows = flatten_items(unique_polls(polls) if dedup_polls else polls, url_key)
     keep = (
         same_local_day(F.col("played_at"), F.col("polled_at"), tz)
         if same_day_only else F.col("played_at").isNotNull()

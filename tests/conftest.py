@@ -74,7 +74,7 @@ def _norm(v):
     if isinstance(v, int):
         return v
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
