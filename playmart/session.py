@@ -27,8 +27,6 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Partitions written by a job replace only themselves (per-batch landing).
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
