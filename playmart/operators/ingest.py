@@ -116,14 +116,14 @@ def ingest_plays(
 
 
 def ingest_credits(
-    polls: DataFrame, tz: str = DEFAULT_TZ, same_day_only: bool = True
+    polls: DataFrame, tz: str = DEFAULT_TZ, same_day_only: bool = True, dedup_polls: bool = True
 ) -> DataFrame:
     """Track-to-artist credits of every kept play, once per landing batch.
 
     One row per element of the track's ``artists``; repeats inside a batch
     (NULLs equal) are dropped, the same credit in another batch stays.
     """
-    items = explode_items(unique_polls(polls))
+    items = explode_items(unique_polls(polls) if dedup_polls else polls)
     played_at = parse_instant(F.col("item.played_at"))
     keep = (
         same_local_day(played_at, F.col("polled_at"), tz)

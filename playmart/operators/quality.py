@@ -30,6 +30,17 @@ def column_profile(landed: DataFrame, exclude: tuple[str, ...] = ("batch_id",))
     )
 
 
+def mask_where(df: DataFrame, condition, columns: list[str]) -> DataFrame:
+    """Keep every row; cells of ``columns`` become NULL where ``condition`` is not true."""
+    masked = {c: F.when(condition, F.col(c)).alias(c) for c in columns}
+    return df.select(*[masked.get(c, F.col(c)) for c in df.columns])
+
+
+def count_distinct_rows(df: DataFrame) -> DataFrame:
+    """Number of distinct whole rows; rows holding NULLs count too (unlike ``count_distinct``)."""
+    return df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+
+
 def explicit_counts(tracks: DataFrame) -> DataFrame:
     """Explicit plays with a track name, and explicit plays, over cleaned rows."""
     explicit = F.col("explicit") == F.lit(True)

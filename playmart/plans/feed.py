@@ -7,6 +7,7 @@ restate each result for DuckDB over the ``polls`` table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators import ingest
@@ -19,14 +20,32 @@ from playmart.sources.landing import read_landing, write_landing
 from playmart.sources.tables import save_table
 
 
+def land_plays(unique_polls: DataFrame, landing: str, tz: str = DEFAULT_TZ, url_key: str = URL_KEY) -> None:
+    """Land the same-day plays of de-duplicated poll documents under ``<landing>/plays``."""
+    plays = ingest.ingest_plays(unique_polls, tz, url_key, dedup_polls=False)
+    write_landing(plays, f"{landing}/plays", tz=tz)
+
+
+def land_credits(unique_polls: DataFrame, landing: str, tz: str = DEFAULT_TZ) -> None:
+    """Land the credits of the kept plays under ``<landing>/credits``."""
+    credits = ingest.ingest_credits(unique_polls, tz, dedup_polls=False)
+    write_landing(credits, f"{landing}/credits", tz=tz)
+
+
 def land_polls(poll_docs: DataFrame, landing: str, tz: str = DEFAULT_TZ, url_key: str = URL_KEY) -> None:
     """Land the plays and credits of poll documents under ``landing``.
 
     ``<landing>/plays`` and ``<landing>/credits`` gain (or replace) one folder
     per batch and listener; a poll with no play on its own day adds nothing.
+    Redelivered documents are removed once and the result is kept (memory,
+    then disk) for both writes.
     """
-    write_landing(ingest.ingest_plays(poll_docs, tz, url_key), f"{landing}/plays", tz=tz)
-    write_landing(ingest.ingest_credits(poll_docs, tz), f"{landing}/credits", tz=tz)
+    unique = ingest.unique_polls(poll_docs).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        land_plays(unique, landing, tz, url_key)
+        land_credits(unique, landing, tz)
+    finally:
+        unique.unpersist()
 
 
 def read_landed_plays(spark: SparkSession, landing: str, typed: bool = True, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -43,14 +62,14 @@ def read_landed_credits(spark: SparkSession, landing: str) -> DataFrame:
 def ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every poll's same-day plays and return the landed play rows."""
     landing = work_dir(spark, "landing")
-    land_polls(polls(spark, data_dir), landing)
+    land_plays(ingest.unique_polls(polls(spark, data_dir)), landing)
     return read_landed_plays(spark, landing)
 
 
 def ingest_poll_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the credits of every kept play and return them, once per batch."""
     landing = work_dir(spark, "landing")
-    land_polls(polls(spark, data_dir), landing)
+    land_credits(ingest.unique_polls(polls(spark, data_dir)), landing)
     return read_landed_credits(spark, landing)
 
 

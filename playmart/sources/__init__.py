@@ -1,11 +1,18 @@
 """Readers and writers: poll documents, CSV landing folders, tables, JDBC."""
 
 from playmart.sources.jdbc import read_jdbc, write_jdbc
-from playmart.sources.landing import read_csv_export, read_landing, write_csv_export, write_landing
+from playmart.sources.landing import (
+    read_csv_export,
+    read_landing,
+    read_link_list,
+    write_csv_export,
+    write_landing,
+)
 from playmart.sources.polls import read_polls
-from playmart.sources.tables import read_input, read_table, register, save_table
+from playmart.sources.tables import conform, read_input, read_table, register, save_table, union_batches
 
 __all__ = [
-    "read_csv_export", "read_input", "read_jdbc", "read_landing", "read_polls",
-    "read_table", "register", "save_table", "write_csv_export", "write_jdbc", "write_landing",
+    "conform", "read_csv_export", "read_input", "read_jdbc", "read_landing", "read_link_list",
+    "read_polls", "read_table", "register", "save_table", "union_batches", "write_csv_export",
+    "write_jdbc", "write_landing",
 ]

@@ -3,13 +3,33 @@
 Input tables are Parquet files named ``<name>.parquet`` in a data folder.
 Warehouse tables are Parquet folders below a warehouse root; saving one
 replaces it whole, so a rerun gives the same table, never a second copy.
-Replacing a table that the new contents are computed from goes through a
-staging folder first (Spark cannot overwrite a path it is reading).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def conform(df: DataFrame, ddl: str) -> DataFrame:
+    """Cast ``df`` to a declared schema: the declared columns, in order, with their types.
+
+    Columns missing from ``df`` become typed NULLs; extra columns are dropped.
+    """
+    declared = df.sparkSession.createDataFrame([], ddl).schema
+    present = set(df.columns)
+    return df.select(*[
+        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in declared.fields
+    ])
+
+
+def union_batches(batches: list[DataFrame]) -> DataFrame:
+    """Stack batches by column name, keeping repeats; a missing column is NULL."""
+    out = batches[0]
+    for df in batches[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
