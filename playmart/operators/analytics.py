@@ -327,3 +327,52 @@ def track_popularity_history(tracks: DataFrame) -> DataFrame:
         F.max("popularity").alias("max_popularity"),
         F.count(F.lit(1)).alias("landed_rows"),
     )
+
+
+def listening_sessions(plays_df: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each listener's listening sessions: a gap of more than ``gap_minutes``
+    between consecutive plays starts a new session.
+
+    Sessions are numbered within each listener and local day by a window
+    over that day's plays only, so no task holds a listener's whole history.
+    One small row per listener and day then says whether the day's first
+    session continues the previous day's last one (a session across
+    midnight) and how many sessions came before; that numbers the sessions
+    per listener.
+    """
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    timed = plays_df.filter(F.col("played_at").isNotNull()).select(
+        "listener_id", "track_id", "played_at", "duration_ms", "played_at_date"
+    )
+    in_day = Window.partitionBy("listener_id", "played_at_date").orderBy("played_at", "track_id")
+    starts = timed.withColumn(
+        "_new", F.coalesce((F.col("played_at") - F.lag("played_at").over(in_day)) > gap, F.lit(True)).cast("int")
+    ).withColumn("_seq", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    days = timed.groupBy("listener_id", "played_at_date").agg(
+        F.min("played_at").alias("_first"), F.max("played_at").alias("_last"),
+    )
+    day_sessions = starts.groupBy("listener_id", "played_at_date").agg(F.max("_seq").alias("_n"))
+    by_day = Window.partitionBy("listener_id").orderBy("played_at_date")
+    days = days.join(day_sessions, ["listener_id", "played_at_date"]).withColumn(
+        "_cont",
+        F.coalesce(
+            ((F.col("_first") - F.lag("_last").over(by_day)) <= gap).cast("int"), F.lit(0)
+        ),
+    ).withColumn("_new_sessions", F.col("_n") - F.col("_cont"))
+    days = days.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_new_sessions").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ),
+    )
+    numbered = starts.join(
+        days.select("listener_id", "played_at_date", "_cont", "_offset"), ["listener_id", "played_at_date"]
+    ).withColumn("session_id", (F.col("_offset") + F.col("_seq") - F.col("_cont")).cast("int"))
+    return numbered.groupBy("listener_id", "session_id").agg(
+        F.min("played_at").alias("session_start"),
+        F.max("played_at").alias("session_end"),
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct("track_id").alias("distinct_tracks"),
+        _duration_sum().alias("total_duration_ms"),
+    )

@@ -98,6 +98,11 @@ def approx_daily_distinct_tracks(spark: SparkSession, data_dir: str) -> DataFram
     return analytics.approx_daily_distinct_tracks(plays_table(spark, data_dir))
 
 
+def listening_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each listener's sessions: plays separated by at most ``gap_minutes``."""
+    return analytics.listening_sessions(plays_table(spark, data_dir), gap_minutes)
+
+
 def track_popularity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest and highest popularity of each track per landed day."""
     return analytics.track_popularity_history(tracks_table(spark, data_dir))
@@ -224,3 +229,21 @@ SELECT track_id, played_at_date, min(popularity) AS min_popularity,
 FROM tracks WHERE track_id IS NOT NULL AND played_at_date IS NOT NULL
 GROUP BY track_id, played_at_date
 """)
+
+LISTENING_SESSIONS_SQL = with_plays("""
+, flagged AS (
+  SELECT listener_id, track_id, played_at, duration_ms,
+         CASE WHEN lag(played_at) OVER w IS NULL OR played_at - lag(played_at) OVER w > INTERVAL 30 MINUTES
+              THEN 1 ELSE 0 END AS new_session
+  FROM plays WHERE played_at IS NOT NULL
+  WINDOW w AS (PARTITION BY listener_id ORDER BY played_at, track_id)
+), numbered AS (
+  SELECT *, CAST(sum(new_session) OVER (PARTITION BY listener_id ORDER BY played_at, track_id
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS session_id
+  FROM flagged
+)
+SELECT listener_id, session_id, min(played_at) AS session_start, max(played_at) AS session_end,
+       count(*) AS plays, count(DISTINCT track_id) AS distinct_tracks,
+       CAST(coalesce(sum(duration_ms), 0) AS BIGINT) AS total_duration_ms
+FROM numbered GROUP BY listener_id, session_id
+""")

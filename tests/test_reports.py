@@ -26,6 +26,7 @@ CASES = {
     "plays_by_release_year": (reports.plays_by_release_year, reports.PLAYS_BY_RELEASE_YEAR_SQL),
     "weekend_vs_weekday": (reports.weekend_vs_weekday, reports.WEEKEND_VS_WEEKDAY_SQL),
     "track_popularity_history": (reports.track_popularity_history, reports.TRACK_POPULARITY_HISTORY_SQL),
+    "listening_sessions": (reports.listening_sessions, reports.LISTENING_SESSIONS_SQL),
 }
 
 
@@ -74,3 +75,25 @@ def test_approx_daily_distinct_within_bounds(spark, folder):
         assert row["plays"] == plays
         for est, true in [(row["approx_tracks"], tracks), (row["approx_listeners"], listeners)]:
             assert abs(est - true) <= (1 if true < 20 else 0.05 * true)
+
+
+def test_sessions_across_midnight(spark):
+    import datetime as dt
+
+    from playmart.operators import analytics
+
+    # Made-up plays: one session from 23:50 over midnight, a 31-minute gap, a
+    # play in the same second, and a second listener.
+    t = dt.datetime
+    rows = [
+        (1, "a", t(2024, 12, 1, 23, 50), 1000), (1, "b", t(2024, 12, 2, 0, 10), 1000),
+        (1, "c", t(2024, 12, 2, 0, 41), 1000), (1, "d", t(2024, 12, 2, 0, 41), None),
+        (1, "e", t(2024, 12, 3, 9, 0), 1000), (2, "a", t(2024, 12, 2, 0, 5), 500),
+    ]
+    plays = spark.createDataFrame(rows, "listener_id BIGINT, track_id STRING, played_at TIMESTAMP_NTZ, duration_ms INT")
+    plays = plays.withColumn("played_at_date", plays.played_at.cast("date"))
+    got = sorted(
+        (r["listener_id"], r["session_id"], r["plays"], r["total_duration_ms"])
+        for r in analytics.listening_sessions(plays).collect()
+    )
+    assert got == [(1, 1, 2, 2000), (1, 2, 2, 1000), (1, 3, 1, 1000), (2, 1, 1, 500)]
