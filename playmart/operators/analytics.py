@@ -376,3 +376,39 @@ def listening_sessions(plays_df: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.count_distinct("track_id").alias("distinct_tracks"),
         _duration_sum().alias("total_duration_ms"),
     )
+
+
+def featured_artist_plays(plays_df: DataFrame, artists: DataFrame) -> DataFrame:
+    """Plays of every credited artist, lead or featured, through the artists bridge.
+
+    Plays are first reduced to one row per (track, lead artist) with counts,
+    and credits to one row per (track, artist), so the join is between two
+    small sides and a hot track joins once, not once per play.  A renamed
+    artist counts once per credit; ``artist_name`` is the smallest name.
+    """
+    per_track = plays_df.filter(F.col("track_id").isNotNull()).groupBy("track_id", "album_artist_id").agg(
+        F.count(F.lit(1)).alias("n_plays"), _duration_sum().alias("duration")
+    )
+    credits = artists.filter(F.col("track_id").isNotNull() & F.col("artist_id").isNotNull()).groupBy(
+        "track_id", "artist_id"
+    ).agg(F.min("artist_name").alias("artist_name"))
+    joined = per_track.join(credits, "track_id")
+    is_lead = F.col("artist_id") == F.col("album_artist_id")
+    return joined.groupBy("artist_id").agg(
+        F.min("artist_name").alias("artist_name"),
+        F.sum("n_plays").cast("bigint").alias("plays"),
+        F.sum(F.when(is_lead, F.col("n_plays")).otherwise(0)).cast("bigint").alias("lead_plays"),
+        F.sum(F.when(is_lead, 0).otherwise(F.col("n_plays"))).cast("bigint").alias("featured_plays"),
+        F.sum("duration").cast("bigint").alias("total_duration_ms"),
+    )
+
+
+def repeat_listens(plays_df: DataFrame) -> DataFrame:
+    """Tracks a listener played more than once on the same local day."""
+    dated = plays_df.filter(F.col("track_id").isNotNull() & F.col("played_at_date").isNotNull())
+    return dated.groupBy("listener_id", "played_at_date", "track_id").agg(
+        F.min("track_name").alias("track_name"),
+        F.count(F.lit(1)).alias("plays"),
+        F.min("played_at").alias("first_played_at"),
+        F.max("played_at").alias("last_played_at"),
+    ).filter(F.col("plays") > 1)

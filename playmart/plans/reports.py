@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators import analytics
-from playmart.plans.common import PLAYS_SQL, plays_table, tracks_table, with_plays, with_tracks
+from playmart.plans.common import (
+    ARTISTS_SQL,
+    PLAYS_SQL,
+    artists_table,
+    plays_table,
+    tracks_table,
+    with_plays,
+    with_tracks,
+)
 
 
 def plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +111,16 @@ def listening_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30
     return analytics.listening_sessions(plays_table(spark, data_dir), gap_minutes)
 
 
+def featured_artist_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays of every credited artist, split into lead and featured credits."""
+    return analytics.featured_artist_plays(plays_table(spark, data_dir), artists_table(spark, data_dir))
+
+
+def repeat_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks a listener replayed on the same day."""
+    return analytics.repeat_listens(plays_table(spark, data_dir))
+
+
 def track_popularity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest and highest popularity of each track per landed day."""
     return analytics.track_popularity_history(tracks_table(spark, data_dir))
@@ -247,3 +265,22 @@ SELECT listener_id, session_id, min(played_at) AS session_start, max(played_at)
        CAST(coalesce(sum(duration_ms), 0) AS BIGINT) AS total_duration_ms
 FROM numbered GROUP BY listener_id, session_id
 """)
+
+FEATURED_ARTIST_PLAYS_SQL = with_plays(f"""
+, artists AS ({ARTISTS_SQL}),
+credits AS (SELECT track_id, artist_id, min(artist_name) AS artist_name FROM artists
+            WHERE track_id IS NOT NULL AND artist_id IS NOT NULL GROUP BY track_id, artist_id)
+SELECT c.artist_id, min(c.artist_name) AS artist_name, count(*) AS plays,
+       count(*) FILTER (WHERE p.album_artist_id = c.artist_id) AS lead_plays,
+       count(*) FILTER (WHERE p.album_artist_id IS DISTINCT FROM c.artist_id) AS featured_plays,
+       CAST(coalesce(sum(p.duration_ms), 0) AS BIGINT) AS total_duration_ms
+FROM plays AS p JOIN credits AS c ON p.track_id = c.track_id
+GROUP BY c.artist_id
+""")
+
+REPEAT_LISTENS_SQL = with_plays("""
+SELECT listener_id, played_at_date, track_id, min(track_name) AS track_name, count(*) AS plays,
+       min(played_at) AS first_played_at, max(played_at) AS last_played_at
+FROM plays WHERE track_id IS NOT NULL AND played_at_date IS NOT NULL
+GROUP BY listener_id, played_at_date, track_id HAVING count(*) > 1
+""")

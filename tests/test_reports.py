@@ -27,6 +27,8 @@ CASES = {
     "weekend_vs_weekday": (reports.weekend_vs_weekday, reports.WEEKEND_VS_WEEKDAY_SQL),
     "track_popularity_history": (reports.track_popularity_history, reports.TRACK_POPULARITY_HISTORY_SQL),
     "listening_sessions": (reports.listening_sessions, reports.LISTENING_SESSIONS_SQL),
+    "featured_artist_plays": (reports.featured_artist_plays, reports.FEATURED_ARTIST_PLAYS_SQL),
+    "repeat_listens": (reports.repeat_listens, reports.REPEAT_LISTENS_SQL),
 }
 
 
