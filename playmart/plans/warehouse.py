@@ -156,10 +156,14 @@ def model_landed_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_landing_roundtrip(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Write landed plays as CSV batch folders and read every batch back."""
+    """Write landed plays as CSV batch folders and read every batch back.
+
+    Each batch is written whole by this one job, so one folder level per
+    batch suffices (no per-listener folders).
+    """
     landing = work_dir(spark, "landing") + "/plays"
-    write_landing(landed_plays(spark, data_dir), landing, tz=tz)
-    return read_landing(spark, landing, LANDED_PLAYS, tz=tz)
+    write_landing(landed_plays(spark, data_dir), landing, partitions=("batch_id",), tz=tz)
+    return read_landing(spark, landing, LANDED_PLAYS, partitions=("batch_id",), tz=tz)
 
 
 CLEAN_TRACKS_SQL = TRACKS_SQL
