@@ -8,10 +8,12 @@ distinct id exactly once, in parallel, with one client per task.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 from typing import Any, Protocol
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,6 +98,19 @@ def lookup_partition(make_client: Callable[[], TrackClient]) -> Callable[[Iterat
     return lookup
 
 
+def _ship_by_value(*objects: Any) -> None:
+    """Send the code of ``objects``' modules with the task instead of by import.
+
+    The lookup runs in Python on the executors, which need not have this
+    package or the caller's client module installed.
+    """
+    for obj in objects:
+        module = sys.modules.get(getattr(obj, "__module__", "") or "")
+        name = getattr(module, "__name__", "")
+        if module is not None and name not in ("__main__", "builtins") and not name.startswith("pyspark"):
+            cloudpickle.register_pickle_by_value(module)
+
+
 def fetch_catalogue(
     urls: DataFrame,
     make_client: Callable[[], TrackClient],
@@ -110,4 +125,5 @@ def fetch_catalogue(
     ids = distinct_ids(urls, url_col)
     if partitions:
         ids = ids.repartition(partitions, "id")
+    _ship_by_value(lookup_partition, make_client)
     return ids.mapInPandas(lookup_partition(make_client), CATALOGUE)
