@@ -349,12 +349,13 @@ def listening_sessions(plays_df: DataFrame, gap_minutes: int = 30) -> DataFrame:
         "_new", F.coalesce((F.col("played_at") - F.lag("played_at").over(in_day)) > gap, F.lit(True)).cast("int")
     ).withColumn("_seq", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    days = timed.groupBy("listener_id", "played_at_date").agg(
-        F.min("played_at").alias("_first"), F.max("played_at").alias("_last"),
+    # One row per listener and day, aggregated where the window left the rows
+    # (already partitioned by listener and day, so no further shuffle).
+    days = starts.groupBy("listener_id", "played_at_date").agg(
+        F.min("played_at").alias("_first"), F.max("played_at").alias("_last"), F.max("_seq").alias("_n"),
     )
-    day_sessions = starts.groupBy("listener_id", "played_at_date").agg(F.max("_seq").alias("_n"))
     by_day = Window.partitionBy("listener_id").orderBy("played_at_date")
-    days = days.join(day_sessions, ["listener_id", "played_at_date"]).withColumn(
+    days = days.withColumn(
         "_cont",
         F.coalesce(
             ((F.col("_first") - F.lag("_last").over(by_day)) <= gap).cast("int"), F.lit(0)
