@@ -287,7 +287,7 @@ def weekend_vs_weekday(plays_df: DataFrame) -> DataFrame:
     )
 
 
-def approx_listening_kpis(plays_df: DataFrame, rsd: float = 0.01, accuracy: int = 10000) -> DataFrame:
+def approx_listening_kpis(plays_df: DataFrame, rsd: float = 0.01, accuracy: int = 1000) -> DataFrame:
     """Headline figures with HyperLogLog distinct counts and duration percentiles.
 
     ``rsd`` is the relative standard deviation of each distinct estimate;
