@@ -199,24 +199,27 @@ def latest_plays(polls: DataFrame, n: int = 50) -> DataFrame:
 def day_filter_counts(polls: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per poll: items kept by the same-local-day rule, and why others were not.
 
-    Counted inside each document with array functions; only the small
-    per-poll result is deduplicated.
+    Each item's local play day is computed once, inside its document; the
+    counts are array filters over those days.  Only the small per-poll
+    result is deduplicated.
     """
-    poll_day = local_date(F.col("polled_at"), tz)
+    days = polls.select(
+        "poll_id", "listener_id", "polled_at",
+        local_date(F.col("polled_at"), tz).alias("poll_day"),
+        F.transform("items", lambda x: local_date(parse_instant(x["played_at"]), tz)).alias("play_days"),
+    )
 
     def count_where(pred) -> Column:
-        return F.coalesce(F.size(F.filter("items", pred)), F.lit(0)).cast("int")
-
-    def play_day(x: Column) -> Column:
-        return local_date(parse_instant(x["played_at"]), tz)
+        return F.coalesce(F.size(F.filter("play_days", pred)), F.lit(0)).cast("int")
 
-    counts = polls.select(
+    poll_day = F.col("poll_day")
+    counts = days.select(
         "poll_id", "listener_id", "polled_at",
-        F.coalesce(F.size("items"), F.lit(0)).cast("int").alias("items"),
-        count_where(lambda x: play_day(x) == poll_day).alias("kept"),
-        count_where(lambda x: play_day(x) < poll_day).alias("stale"),
-        count_where(lambda x: play_day(x) > poll_day).alias("later"),
-        count_where(lambda x: parse_instant(x["played_at"]).isNull()).alias("invalid"),
+        F.coalesce(F.size("play_days"), F.lit(0)).cast("int").alias("items"),
+        count_where(lambda d: d == poll_day).alias("kept"),
+        count_where(lambda d: d < poll_day).alias("stale"),
+        count_where(lambda d: d > poll_day).alias("later"),
+        count_where(lambda d: d.isNull()).alias("invalid"),
     )
     return counts.dropDuplicates(["poll_id"])
 
