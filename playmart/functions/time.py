@@ -16,15 +16,13 @@ from playmart.session import DEFAULT_TZ
 #: ISO-8601 instants accepted in poll documents:
 #: ``yyyy-MM-ddTHH:mm:ss[.fraction][Z|+HH:mm|-HH:mm]``; no zone means UTC.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
 #: Local timestamps as landed: ``yyyy-MM-dd HH:mm:ss[.fraction][+HH:mm]``.
 #: Group 1 is the wall clock to the whole second.
 LOCAL_TEXT = r"^(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
 
-#: Release dates have year, month or day precision.
-YEAR_ONLY = r"^\d{4}$"
-YEAR_MONTH = r"^\d{4}-\d{2}$"
+#: Release dates have year, month or day precision: ``yyyy[-MM[-dd]]``.
+PARTIAL_DATE = r"^\d{4}(-\d{2}(-\d{2})?)?$"
 FULL_DATE = r"^\d{4}-\d{2}-\d{2}$"
 #: Years a nanosecond timestamp can hold; dates outside them are unusable.
 MIN_YEAR, MAX_YEAR = 1678, 2261
@@ -35,9 +33,16 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_instant(text: Column | str) -> Column:
-    """ISO-8601 text to a TIMESTAMP instant; NULL when it is not ISO-8601."""
+    """ISO-8601 text to a TIMESTAMP instant; NULL when it is not ISO-8601.
+
+    One regular expression validates the text.  Once it matches, a zone is
+    present exactly when the text ends in ``Z`` or has a sign six characters
+    from the end (``+05:30``), so plain string tests decide whether to add
+    ``Z``.
+    """
     t = _col(text)
-    zoned = F.when(t.rlike(_HAS_ZONE), t).otherwise(F.concat(t, F.lit("Z")))
+    has_zone = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(ISO_INSTANT), zoned.try_cast("timestamp"))
 
 
@@ -95,10 +100,6 @@ def local_wall_clock(text: Column | str) -> Column:
     return F.when(whole_second != "", whole_second.try_cast("timestamp_ntz"))
 
 
-def _in_range(d: Column) -> Column:
-    return F.when(F.year(d).between(MIN_YEAR, MAX_YEAR), d)
-
-
 def parse_partial_date(text: Column | str) -> Column:
     """Release date text of year, month or day precision to a DATE.
 
@@ -107,12 +108,13 @@ def parse_partial_date(text: Column | str) -> Column:
     1678-2261 (so ``0000``) give NULL.
     """
     t = _col(text)
-    parsed = (
-        F.when(F.length(t) == 4, F.when(t.rlike(YEAR_ONLY), F.try_to_date(t, "yyyy")))
-        .when(F.length(t) == 7, F.when(t.rlike(YEAR_MONTH), F.try_to_date(t, "yyyy-MM")))
-        .otherwise(F.when(t.rlike(FULL_DATE), F.try_to_date(t, "yyyy-MM-dd")))
+    by_length = (
+        F.when(F.length(t) == 4, F.try_to_date(t, "yyyy"))
+        .when(F.length(t) == 7, F.try_to_date(t, "yyyy-MM"))
+        .when(F.length(t) == 10, F.try_to_date(t, "yyyy-MM-dd"))
     )
-    return _in_range(parsed)
+    usable = t.rlike(PARTIAL_DATE) & F.substring(t, 1, 4).try_cast("int").between(MIN_YEAR, MAX_YEAR)
+    return F.when(usable, by_length)
 
 
 def parse_iso_date(text: Column | str) -> Column:

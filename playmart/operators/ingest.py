@@ -86,8 +86,9 @@ def flatten_items(polls: DataFrame, url_key: str = URL_KEY) -> DataFrame:
 
 
 def same_local_day(played_at: Column, polled_at: Column, tz: str = DEFAULT_TZ) -> Column:
-    """True when a valid play falls on the poll's local calendar day."""
-    return played_at.isNotNull() & (local_date(played_at, tz) == local_date(polled_at, tz))
+    """True when a valid play falls on the poll's local calendar day (NULL, so
+    not kept, when the play time is unknown)."""
+    return local_date(played_at, tz) == local_date(polled_at, tz)
 
 
 def ingest_plays(
@@ -275,7 +276,8 @@ def plays_never_landed(polls: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         F.col("item.track.id").alias("track_id"),
     ).filter(F.col("played_at").isNotNull())
     seen = items.groupBy("listener_id", "played_at", "track_id").agg(
-        F.max(same_local_day(F.col("played_at"), F.col("polled_at"), tz).cast("int")).alias("landed")
+        F.max(F.coalesce(same_local_day(F.col("played_at"), F.col("polled_at"), tz), F.lit(False)).cast("int"))
+        .alias("landed")
     )
     return seen.filter(F.col("landed") == 0).select(
         "listener_id", "played_at", "track_id", local_date("played_at", tz).alias("local_date")
