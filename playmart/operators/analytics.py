@@ -413,3 +413,29 @@ def repeat_listens(plays_df: DataFrame) -> DataFrame:
         F.min("played_at").alias("first_played_at"),
         F.max("played_at").alias("last_played_at"),
     ).filter(F.col("plays") > 1)
+
+
+def weekly_discovery(plays_df: DataFrame) -> DataFrame:
+    """Per listener and ISO week: plays, distinct tracks, and tracks heard for the first time.
+
+    A track is new in the week of the listener's first play of it.  First
+    plays come from one aggregation keyed by (listener, track), so the hot
+    track is spread over its listeners; the weekly figures are then joined
+    on (listener, week), one row each.
+    """
+    known = plays_df.filter(
+        F.col("track_id").isNotNull() & F.col("played_at").isNotNull() & F.col("played_at_date").isNotNull()
+    )
+    weekly = _collapse(known, ["listener_id", week_start("played_at_date").alias("week_start"), "track_id"])
+    weekly = weekly.groupBy("listener_id", "week_start").agg(
+        F.sum("n_plays").cast("bigint").alias("plays"),
+        F.count(F.lit(1)).alias("distinct_tracks"),
+    )
+    firsts = known.groupBy("listener_id", "track_id").agg(F.min("played_at_date").alias("first_date"))
+    new = firsts.groupBy("listener_id", week_start("first_date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("new_tracks")
+    )
+    return weekly.join(new, ["listener_id", "week_start"], "left").select(
+        "listener_id", "week_start", "plays", "distinct_tracks",
+        F.coalesce(F.col("new_tracks"), F.lit(0)).cast("bigint").alias("new_tracks"),
+    )

@@ -121,6 +121,11 @@ def repeat_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.repeat_listens(plays_table(spark, data_dir))
 
 
+def weekly_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listener and week: plays, distinct tracks and tracks heard for the first time."""
+    return analytics.weekly_discovery(plays_table(spark, data_dir))
+
+
 def track_popularity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest and highest popularity of each track per landed day."""
     return analytics.track_popularity_history(tracks_table(spark, data_dir))
@@ -284,3 +289,13 @@ SELECT listener_id, played_at_date, track_id, min(track_name) AS track_name, cou
 FROM plays WHERE track_id IS NOT NULL AND played_at_date IS NOT NULL
 GROUP BY listener_id, played_at_date, track_id HAVING count(*) > 1
 """)
+
+WEEKLY_DISCOVERY_SQL = with_plays("""
+, known AS (SELECT * FROM plays WHERE track_id IS NOT NULL AND played_at IS NOT NULL AND played_at_date IS NOT NULL),
+firsts AS (SELECT listener_id, track_id, min(played_at_date) AS first_date FROM known GROUP BY ALL)
+SELECT k.listener_id, CAST(date_trunc('week', k.played_at_date) AS DATE) AS week_start, count(*) AS plays,
+       count(DISTINCT k.track_id) AS distinct_tracks,
+       count(DISTINCT k.track_id) FILTER (WHERE date_trunc('week', f.first_date) = date_trunc('week', k.played_at_date)) AS new_tracks
+FROM known AS k JOIN firsts AS f ON k.listener_id = f.listener_id AND k.track_id = f.track_id
+GROUP BY ALL
+""")

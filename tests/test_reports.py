@@ -29,6 +29,7 @@ CASES = {
     "listening_sessions": (reports.listening_sessions, reports.LISTENING_SESSIONS_SQL),
     "featured_artist_plays": (reports.featured_artist_plays, reports.FEATURED_ARTIST_PLAYS_SQL),
     "repeat_listens": (reports.repeat_listens, reports.REPEAT_LISTENS_SQL),
+    "weekly_discovery": (reports.weekly_discovery, reports.WEEKLY_DISCOVERY_SQL),
 }
 
 
