@@ -111,3 +111,24 @@ def test_running_counts_equal_batch(spark, tmp_path):
     assert normalized(artist_plays(spark, root).collect()) == normalized(want_artists.collect())
     daily = {(r["listener_id"], r["local_date"].isoformat()): r["plays"] for r in daily_plays(spark, root).collect()}
     assert daily == {(1, "2024-12-01"): 3, (2, "2024-12-01"): 2, (1, "2024-12-15"): 1}
+
+
+def test_stream_ingest_reads_json_documents(spark, tmp_path):
+    import json
+
+    source = tmp_path / "json"
+    source.mkdir()
+    for n, chunk in enumerate(_arrivals()):
+        rows = spark.createDataFrame(chunk, POLL).collect()
+        with open(source / f"polls-{n}.json", "w") as fh:
+            for row in rows:
+                doc = row.asDict(recursive=True)
+                doc["polled_at"] = doc["polled_at"].isoformat()
+                fh.write(json.dumps(doc) + "\n")
+    landing = str(tmp_path / "landing")
+    query = start_ingest(read_poll_stream(spark, str(source), fmt="json", max_files_per_trigger=1),
+                         landing, str(tmp_path / "ck"))
+    query.awaitTermination()
+    got = read_landed_plays(spark, landing)
+    want = ingest.ingest_plays(_all_polls(spark))
+    assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
