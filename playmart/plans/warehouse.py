@@ -159,10 +159,13 @@ def csv_landing_roundtrip(spark: SparkSession, data_dir: str, tz: str = DEFAULT_
     """Write landed plays as CSV batch folders and read every batch back.
 
     Each batch is written whole by this one job, so one folder level per
-    batch suffices (no per-listener folders).
+    batch suffices (no per-listener folders); rows are spread by listener
+    so that a large batch is written by several tasks.
     """
     landing = work_dir(spark, "landing") + "/plays"
-    write_landing(landed_plays(spark, data_dir), landing, partitions=("batch_id",), tz=tz)
+    write_landing(
+        landed_plays(spark, data_dir), landing, partitions=("batch_id",), tz=tz, spread=("listener_id",)
+    )
     return read_landing(spark, landing, LANDED_PLAYS, partitions=("batch_id",), tz=tz)
 
 
