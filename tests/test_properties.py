@@ -114,3 +114,15 @@ def test_enrichment_keeps_every_row(spark, ids):
     for r in out:
         expected = "https://img/1" if _brute_track_id(r["track_url"]) == "t1" else None
         assert r["cover_url"] == expected
+
+
+def test_row_order_does_not_change_clean_tables(spark):
+    from playmart.operators import analytics, clean
+    from tests.conftest import data_dir, normalized
+
+    landed = spark.read.parquet(f"{data_dir('odd')}/landed_plays.parquet")
+    shuffled = landed.orderBy(F.rand(7)).repartition(5)
+    assert normalized(clean.clean_tracks(shuffled).collect()) == normalized(clean.clean_tracks(landed).collect())
+    assert normalized(analytics.plays(clean.clean_tracks(shuffled)).collect()) == normalized(
+        analytics.plays(clean.clean_tracks(landed)).collect()
+    )
