@@ -439,3 +439,31 @@ def weekly_discovery(plays_df: DataFrame) -> DataFrame:
         "listener_id", "week_start", "plays", "distinct_tracks",
         F.coalesce(F.col("new_tracks"), F.lit(0)).cast("bigint").alias("new_tracks"),
     )
+
+
+def top_albums(plays_df: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most played albums of each calendar month; ties by album id.
+
+    ``lead_artist_name`` is the smallest lead-artist name among the month's
+    plays of the album; ``distinct_tracks`` counts its tracks played that
+    month.  Plays are first collapsed per (month, album, track), and
+    the per-month ranking keeps ``n`` rows per task before its shuffle.
+    """
+    dated = plays_df.filter(F.col("album_id").isNotNull() & F.col("played_at_date").isNotNull())
+    month = [
+        F.year("played_at_date").cast("int").alias("year"),
+        F.month("played_at_date").cast("int").alias("month"),
+    ]
+    per_track = dated.groupBy(*month, "album_id", "track_id").agg(
+        F.count(F.lit(1)).alias("n_plays"),
+        F.min("album_artist_name").alias("lead_artist_name"),
+    )
+    per_album = per_track.groupBy("year", "month", "album_id").agg(
+        F.min("lead_artist_name").alias("lead_artist_name"),
+        F.sum("n_plays").cast("bigint").alias("plays"),
+        F.count("track_id").alias("distinct_tracks"),
+    )
+    order = Window.partitionBy("year", "month").orderBy(F.col("plays").desc(), F.col("album_id").asc())
+    return per_album.withColumn("rank", F.row_number().over(order).cast("int")).filter(
+        F.col("rank") <= n
+    ).select("year", "month", "rank", "album_id", "lead_artist_name", "plays", "distinct_tracks")

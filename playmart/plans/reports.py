@@ -126,6 +126,11 @@ def weekly_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.weekly_discovery(plays_table(spark, data_dir))
 
 
+def top_albums(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most played albums of each month, with lead artist and tracks played."""
+    return analytics.top_albums(plays_table(spark, data_dir), n)
+
+
 def track_popularity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest and highest popularity of each track per landed day."""
     return analytics.track_popularity_history(tracks_table(spark, data_dir))
@@ -299,3 +304,15 @@ SELECT k.listener_id, CAST(date_trunc('week', k.played_at_date) AS DATE) AS week
 FROM known AS k JOIN firsts AS f ON k.listener_id = f.listener_id AND k.track_id = f.track_id
 GROUP BY ALL
 """)
+
+TOP_ALBUMS_SQL = with_plays("""
+SELECT year, month,
+       CAST(row_number() OVER (PARTITION BY year, month ORDER BY plays DESC, album_id) AS INTEGER) AS rank,
+       album_id, lead_artist_name, plays, distinct_tracks
+FROM (SELECT CAST(year(played_at_date) AS INTEGER) AS year, CAST(month(played_at_date) AS INTEGER) AS month,
+             album_id, min(album_artist_name) AS lead_artist_name,
+             count(*) AS plays, count(DISTINCT track_id) AS distinct_tracks
+      FROM plays WHERE album_id IS NOT NULL AND played_at_date IS NOT NULL
+      GROUP BY ALL)
+QUALIFY rank <= 10
+""")

@@ -15,7 +15,7 @@ LAZY_JOBS = [
     reports.weekly_listening, reports.monthly_listening, reports.listening_kpis, reports.listener_kpis,
     reports.context_breakdown, reports.plays_by_release_year, reports.weekend_vs_weekday,
     reports.approx_listening_kpis, reports.approx_daily_distinct_tracks, reports.listening_sessions,
-    reports.featured_artist_plays, reports.repeat_listens, reports.weekly_discovery,
+    reports.featured_artist_plays, reports.repeat_listens, reports.weekly_discovery, reports.top_albums,
     reports.track_popularity_history,
     warehouse.stage_dates, warehouse.dim_album_per_play, warehouse.friday_dates,
     warehouse.column_profile, warehouse.explicit_counts, warehouse.preview_tracks,
