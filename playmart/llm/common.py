@@ -21,6 +21,9 @@ from playmart.session import configure, work_dir
 #: Rows handed to a Python worker at once.
 BATCH_ROWS = 500
 
+#: Rows of ids that are still sent to every executor: some 16 MB.
+BROADCAST_IDS = 1_000_000
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -43,6 +46,11 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def if_small(ids: DataFrame) -> DataFrame:
+    """Mark a stored table of ids for a broadcast if it is small; else Spark shuffles it."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def per_text(docs: DataFrame, start: Callable[[], Callable[[list[str]], Sequence]], columns: str) -> DataFrame:
     """``doc_id`` and new ``columns`` (a DDL string) worked out from each whole text.
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import language, minhash, packing, quality, secrets
+from playmart.llm import decontaminate, language, minhash, packing, pii, quality, secrets
 from playmart.llm.common import spans_text, table
 
 
@@ -72,3 +72,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by two-word shingles."""
     return minhash.near_duplicates(table(spark, data_dir, "documents"), words=2)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages found in every document."""
+    found = decontaminate.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    return _span_columns(pii.find_personal_data(table(spark, data_dir, "documents")), ["email", "ip", "card", "phone"])
