@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from playmart.session import configure, work_dir
 
-#: Rows handed to a Python worker at once.
-BATCH_ROWS = 500
+#: Rows and bytes handed to a Python worker at once.
+BATCH_ROWS, BATCH_BYTES = 500, "16m"
 
 #: Rows of ids that are still sent to every executor: some 16 MB.
 BROADCAST_IDS = 1_000_000
@@ -31,6 +31,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the session settings the operators rely on."""
     configure(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark
 
 

@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import decontaminate, language, minhash, packing, pii, quality, secrets
+from playmart.llm import decontaminate, language, minhash, packing, pii, quality, secrets, warc
 from playmart.llm.common import spans_text, table
+from playmart.session import work_dir
 
 
 def tokenizer_file() -> str:
@@ -87,3 +88,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return _span_columns(pii.find_personal_data(table(spark, data_dir, "documents")), ["email", "ip", "card", "phone"])
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in a new shared folder and read them back."""
+    path = work_dir(spark, "warc")
+    warc.write_archive(table(spark, data_dir, "pages"), path)
+    return warc.read_archive(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"
+    )
