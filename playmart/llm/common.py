@@ -21,6 +21,9 @@ from playmart.session import configure, work_dir
 #: Rows and bytes handed to a Python worker at once.
 BATCH_ROWS, BATCH_BYTES = 500, "16m"
 
+#: Rows of small groups that a Python worker takes on at once.
+GROUPED_ROWS = 10_000
+
 #: Rows of ids that are still sent to every executor: some 16 MB.
 BROADCAST_IDS = 1_000_000
 
@@ -71,6 +74,35 @@ def per_text(docs: DataFrame, start: Callable[[], Callable[[list[str]], Sequence
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, schema)
 
 
+def per_task_groups(df: DataFrame, key: str, work: Callable[[pa.Table], Sequence], columns: str) -> DataFrame:
+    """Bring rows of one ``key`` together and work on many such groups at once.
+
+    ``work`` gets a table of whole groups, sorted by ``key``, and returns the
+    values of the new ``columns``.  A single group must fit in memory.
+    """
+    arrow = to_arrow_schema(StructType.fromDDL(columns))
+
+    def made(rows: pa.Table) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x, type=f.type) for x, f in zip(work(rows), arrow)], schema=arrow)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            keys = batch.column(key)
+            if sum(b.num_rows for b in held) < GROUPED_ROWS or keys[0] == keys[-1]:
+                continue
+            cut = batch.num_rows - 1
+            while keys[cut - 1] == keys[-1]:
+                cut -= 1
+            yield made(pa.Table.from_batches([*held[:-1], batch.slice(0, cut)]))
+            held = [batch.slice(cut)]
+        if held:
+            yield made(pa.Table.from_batches(held))
+
+    return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, columns)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; all other characters stay as they are."""
     return F.translate(text, UPPER, UPPER.lower())

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import decontaminate, language, minhash, packing, pii, quality, secrets, warc
+from playmart.llm import decontaminate, language, lm, minhash, packing, pii, quality, secrets, vectors, warc
 from playmart.llm.common import spans_text, table
 from playmart.session import work_dir
 
@@ -97,3 +97,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archive(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document; one fold of five is held out of the counts."""
+    docs = table(spark, data_dir, "documents")
+    return lm.score_texts(docs, _fold(5) != 1).select(
+        "doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with equal labels and nearly equal directions."""
+    return vectors.near_vectors(table(spark, data_dir, "embeddings"))
