@@ -11,7 +11,10 @@ labelled documents.  Describing the sample and scoring run on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -180,3 +183,16 @@ def score_quality(docs: DataFrame, net: dict[str, np.ndarray]) -> DataFrame:
         return score
 
     return per_text(docs, start, "score double")
+
+
+def keep_good(docs: DataFrame, net: dict[str, np.ndarray], threshold: float) -> DataFrame:
+    """The rows of ``docs`` that score ``threshold`` or more, with all their columns."""
+    at_text = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                texts = [t or "" for t in batch.column(at_text).to_pylist()]
+                yield batch.filter(pa.array(_forward(net, *describe(texts))["score"] >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -17,6 +17,10 @@ from playmart.llm.common import spans_text, table
 from playmart.session import work_dir
 
 
+#: Documents that score less are taken for bad ones.
+QUALITY_THRESHOLD = 0.3
+
+
 def tokenizer_file() -> str:
     """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -66,7 +70,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     net = quality.fit_quality(docs, table(spark, data_dir, "labels").where(_fold(5) != 0))
     return quality.score_quality(docs, net).select(
-        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     )
 
 
