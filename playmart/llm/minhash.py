@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from playmart.llm.common import per_text, saved
+from playmart.llm.common import if_small, per_text, saved
 from playmart.llm.components import components
 
 COORDINATES, MATCHES = 48, 24
@@ -88,31 +88,33 @@ def _similar(a: Column, b: Column, percent: int) -> Column:
     return common * 100 >= (F.size(a) + F.size(b) - common) * percent
 
 
-def _confirmed(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) that agree on enough coordinates and then on their full sets."""
+def _confirmed(pairs: DataFrame, index: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) that agree on enough coordinates and then on their full sets.
+
+    Only documents that pass the first test have their sets built.
+    """
     a = index.select(F.col("rep").alias("a"), F.col("shared").alias("shared_a"))
     b = index.select(F.col("rep").alias("b"), F.col("shared").alias("shared_b"))
     enough = F.size(F.array_intersect("shared_a", "shared_b")) >= MATCHES
-    matched = pairs.join(a, "a").join(b, "b").where(enough).select("a", "b")
-    a = index.select(F.col("rep").alias("a"), F.col("shingles").alias("set_a"))
-    b = index.select(F.col("rep").alias("b"), F.col("shingles").alias("set_b"))
+    matched = saved(pairs.join(a, "a").join(b, "b").where(enough).select("a", "b"), "matched-pairs")
+    ids = saved(matched.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "matched-ids")
+    texts = docs.select("doc_id", "text").join(if_small(ids), "doc_id", "left_semi")
+    sets = saved(per_text(texts, _setter(words), "shingles array<long>"), "shingle-sets")
+    a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
+    b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
     return matched.join(a, "a").join(b, "b").where(_similar(F.col("set_a"), F.col("set_b"), percent)).select("a", "b")
 
 
-def _posting_index(docs: DataFrame, reps: DataFrame, words: int) -> DataFrame:
-    """Of each class that shares enough postings: those, rarest first, its prefix and its full set."""
-    postings = reps.select("rep", F.explode("postings").alias("posting"))
+def _posting_index(reps: DataFrame) -> DataFrame:
+    """Of each class that shares enough postings with others: its size and those postings, rarest first."""
+    postings = reps.select("rep", "n_shingles", F.explode("postings").alias("posting"))
     often = postings.groupBy("posting").agg(F.count("*").alias("n")).where("n > 1")
     shared = (
         postings.join(often, "posting")
-        .groupBy("rep").agg(F.sort_array(F.collect_list(F.struct("n", "posting"))).alias("shared"))
+        .groupBy("rep", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("n", "posting"))).alias("shared"))
         .where(F.size("shared") >= MATCHES)
-        .select("rep", F.col("shared.posting").alias("shared"))
     )
-    shared = saved(shared, "shared-postings")
-    texts = docs.select("doc_id", "text").join(shared.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    sets = per_text(texts, _setter(words), "shingles array<long>").withColumnRenamed("doc_id", "rep")
-    return saved(shared.join(sets, "rep"), "posting-index")
+    return saved(shared.select("rep", "n_shingles", F.col("shared.posting").alias("shared")), "posting-index")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -129,11 +131,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     filled = sketches.where("n_shingles > 0")
     classes = saved(filled.groupBy("digest").agg(F.min("doc_id").alias("rep")), "classes")
     reps = filled.join(classes, "digest").where("doc_id = rep").select("rep", "n_shingles", "postings")
-    index = _posting_index(docs, reps, words)
+    index = _posting_index(reps)
 
     prefix = saved(
         index.select(
-            "rep", F.size("shingles").alias("n"),
+            "rep", F.col("n_shingles").alias("n"),
             F.explode(F.slice("shared", 1, F.size("shared") - (MATCHES - 1))).alias("posting"),
         ),
         "prefixes",
@@ -150,7 +152,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             pairs = _first_in_posting(posted, turn)
         else:
             pairs = _across_components(posted, percent)
-        more = saved(_confirmed(pairs, index, percent), "near-duplicate-links")
+        more = saved(_confirmed(pairs, index, docs, words, percent), "near-duplicate-links")
         links = more if links is None else links.unionByName(more)
         found = components(links)
     named = classes.join(found, F.col("rep") == F.col("id"), "left").select(
