@@ -8,7 +8,7 @@
    fewer than MATCHES of its pairs has no near-duplicate and leaves.
 3. Two documents that agree on MATCHES coordinates must also agree on one of
    the rarest, so only those form each document's posted prefix.
-4. Merging passes link each document to the first one in its postings, so a
+4. Merging passes link each document to a few others in its postings, so a
    large group of near copies becomes one component with few comparisons.
 5. A last pass compares documents that share a prefix posting but are in
    different components, skipping pairs whose sizes rule them out.
@@ -32,7 +32,10 @@ from playmart.llm.components import components
 COORDINATES, MATCHES = 48, 24
 
 #: Rounds in which near copies are first joined to a common document.
-MERGING_PASSES = 2
+MERGING_PASSES = 3
+
+#: Members of a group that each of its near copies is compared with in a round.
+ORDERS = 6
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX2 = np.uint64(0xBF58476D1CE4E5B9)
@@ -165,16 +168,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def _first_in_posting(posted: DataFrame, turn: int) -> DataFrame:
-    """Each document with the one that comes first in most of its postings; each turn has its own order."""
-    order = F.struct(F.xxhash64(F.col("component"), F.lit(turn)).alias("h"), "component", "rep")
+    """Each document with those of other components that come first in several of its postings.
+
+    "First" has ORDERS meanings, one for every so many postings, and new ones
+    each turn.  So a near copy meets several members of a large group, but
+    the number of pairs stays in proportion to the documents.
+    """
+    order = F.struct(F.xxhash64("rep", F.pmod(F.col("posting"), F.lit(ORDERS)), F.lit(turn)).alias("h"), "rep", "component")
     first = posted.groupBy("posting").agg(
         F.min(order).alias("first"), F.min("component").alias("low"), F.max("component").alias("high")
     )
-    votes = (
+    return (
         posted.join(first.where("low < high"), "posting").where("component <> first.component")
         .groupBy(F.col("rep").alias("a"), F.col("first.rep").alias("b")).agg(F.count("*").alias("votes"))
+        .where("votes > 1").select("a", "b")
     )
-    return votes.groupBy("a").agg(F.max(F.struct("votes", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
 
 
 def _across_components(posted: DataFrame, percent: int) -> DataFrame:
