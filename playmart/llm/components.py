@@ -9,7 +9,7 @@ from playmart.llm.common import saved
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``id`` and ``component`` (the smallest reachable id) of every linked id.
+    """``id`` and ``component``, the smallest reachable id, of every linked id that is not its own smallest.
 
     ``links`` has two id columns, in any order and with repeats; pairs of one
     id, or with a NULL, are ignored.  Each step hangs every node under the
