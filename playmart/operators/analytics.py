@@ -287,20 +287,28 @@ def weekend_vs_weekday(plays_df: DataFrame) -> DataFrame:
     )
 
 
-def approx_listening_kpis(plays_df: DataFrame, rsd: float = 0.01, accuracy: int = 1000) -> DataFrame:
+#: Registers of a distinct-count sketch, as a power of two: an error of about 0.7%.
+SKETCH_BITS = 14
+
+
+def _distinct_estimate(column: str, bits: int) -> Column:
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, bits)), F.lit(0))
+
+
+def approx_listening_kpis(plays_df: DataFrame, bits: int = SKETCH_BITS, accuracy: int = 1000) -> DataFrame:
     """Headline figures with HyperLogLog distinct counts and duration percentiles.
 
-    ``rsd`` is the relative standard deviation of each distinct estimate;
+    Each distinct estimate uses a sketch of 2**``bits`` registers;
     ``accuracy`` bounds the percentile rank error to ``1/accuracy`` of the
     rows.  Both aggregate in one pass with mergeable sketches.
     """
     pct = F.percentile_approx("duration_ms", [0.5, 0.9], accuracy)
     return plays_df.agg(
         F.count(F.lit(1)).alias("plays"),
-        F.approx_count_distinct("listener_id", rsd).alias("approx_listeners"),
-        F.approx_count_distinct("track_id", rsd).alias("approx_tracks"),
-        F.approx_count_distinct("album_artist_id", rsd).alias("approx_lead_artists"),
-        F.approx_count_distinct("album_id", rsd).alias("approx_albums"),
+        _distinct_estimate("listener_id", bits).alias("approx_listeners"),
+        _distinct_estimate("track_id", bits).alias("approx_tracks"),
+        _distinct_estimate("album_artist_id", bits).alias("approx_lead_artists"),
+        _distinct_estimate("album_id", bits).alias("approx_albums"),
         pct.alias("pct"),
     ).select(
         "plays", "approx_listeners", "approx_tracks", "approx_lead_artists", "approx_albums",
@@ -309,13 +317,13 @@ def approx_listening_kpis(plays_df: DataFrame, rsd: float = 0.01, accuracy: int
     )
 
 
-def approx_daily_distinct_tracks(plays_df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_distinct_tracks(plays_df: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Per local date: exact plays, estimated distinct tracks and listeners."""
     dated = plays_df.filter(F.col("played_at_date").isNotNull())
     return dated.groupBy("played_at_date").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.approx_count_distinct("track_id", rsd).alias("approx_tracks"),
-        F.approx_count_distinct("listener_id", rsd).alias("approx_listeners"),
+        _distinct_estimate("track_id", bits).alias("approx_tracks"),
+        _distinct_estimate("listener_id", bits).alias("approx_listeners"),
     )
 
 

@@ -13,11 +13,12 @@ Layout under ``store``:
 ``rows``      the table, Parquet partitioned by ``played_at_date``, plus the
               landed text columns ``landed_played_at`` and
               ``landed_release_date``.
-``batches``   the ledger: one row per merged ``batch_id``.
+``batches``   the ledger: one row per merged ``batch_id`` and ``listener_id``,
+              that is, per poll.  Polls of one batch can land at different times.
 
 A merge only appends files, so readers see a complete table between merges.
 Rows are appended before the ledger; if a merge stops in between, the next
-merge takes the batch again and the landed-row check keeps it from adding
+merge takes the polls again and the landed-row check keeps it from adding
 anything twice.
 """
 
@@ -29,6 +30,10 @@ from pyspark.sql import functions as F
 
 from playmart.operators.clean import LANDED_KEY, TRACK_COLUMNS, distinct_landed, to_tracks, typed_columns
 from playmart.schemas import TRACKS
+from playmart.session import work_dir
+
+#: What tells polls apart in the landing.
+POLL_KEY = ("batch_id", "listener_id")
 
 #: Landed text kept beside the typed column it was parsed into.
 _LANDED_TEXT = {"played_at": "landed_played_at", "album_release_date": "landed_release_date"}
@@ -43,12 +48,6 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def merged_batches(spark: SparkSession, store: str) -> DataFrame:
-    """Batch ids already merged into the table."""
-    ledger = _read(spark, f"{store}/batches")
-    return ledger if ledger is not None else spark.createDataFrame([], "batch_id STRING")
-
-
 def read_tracks(spark: SparkSession, store: str) -> DataFrame:
     """The current ``tracks`` table, in its declared columns."""
     rows = _read(spark, f"{store}/rows")
@@ -57,25 +56,46 @@ def read_tracks(spark: SparkSession, store: str) -> DataFrame:
     return rows.select(*TRACK_COLUMNS)
 
 
-def merge_new_batches(landed: DataFrame, store: str) -> list[str]:
-    """Merge the batches of ``landed`` not merged yet; return their ids.
+def _append(rows: DataFrame, store: str, mode: str = "append") -> None:
+    """Write typed rows by day; a large day is split over several tasks."""
+    rows.hint("rebalance", "played_at_date").write.mode(mode).partitionBy("played_at_date").parquet(f"{store}/rows")
+
+
+def _with_landed_text(incoming: DataFrame) -> DataFrame:
+    return incoming.select(*typed_columns(), *[F.col(c).alias(text) for c, text in _LANDED_TEXT.items()])
+
 
-    Only batches missing from the ledger are read.  Their distinct landed
+def _staged(df: DataFrame, purpose: str) -> DataFrame:
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def rebuild_tracks(landed: DataFrame, store: str) -> DataFrame:
+    """Replace the table with all of ``landed`` and return it; later batches can be merged into it."""
+    _append(_staged(_with_landed_text(distinct_landed(landed)), "tracks"), store, "overwrite")
+    landed.select(*POLL_KEY).distinct().write.mode("overwrite").parquet(f"{store}/batches")
+    return read_tracks(landed.sparkSession, store)
+
+
+def merge_new_batches(landed: DataFrame, store: str) -> int:
+    """Merge the polls of ``landed`` not merged yet; return how many there were.
+
+    Only polls missing from the ledger are merged.  Their distinct landed
     rows are compared with the stored rows of the days they touch (partition
     pruning limits the read to those days) and only unseen rows are appended.
     """
     spark = landed.sparkSession
-    # New batch names since the last merge: a short list, however large the batches.
-    batch_ids = [
-        r[0] for r in landed.select("batch_id").distinct()
-        .join(merged_batches(spark, store), "batch_id", "left_anti").collect()
-    ]
-    if not batch_ids:
-        return []
-    incoming = distinct_landed(landed.filter(F.col("batch_id").isin(batch_ids)))
+    ledger = _read(spark, f"{store}/batches")
+    fresh = landed if ledger is None else landed.join(ledger, list(POLL_KEY), "left_anti")
+    polls = _staged(fresh.select(*POLL_KEY).distinct(), "new-polls")
+    merged = polls.count()
+    if not merged:
+        return 0
+    incoming = _staged(distinct_landed(fresh), "new-rows")
     stored = _read(spark, f"{store}/rows")
     if stored is not None:
-        # Days the new rows fall on: bounded by the days the new batches cover.
+        # Days the new rows fall on: bounded by the calendar.
         days = [r[0] for r in to_tracks(incoming).select("played_at_date").distinct().collect()]
         known = [d for d in days if d is not None]
         touched = F.col("played_at_date").isin(known)
@@ -84,11 +104,7 @@ def merge_new_batches(landed: DataFrame, store: str) -> list[str]:
         previous = stored.filter(touched).select(
             *[F.col(_LANDED_TEXT.get(c, c)).alias(c) for c in LANDED_KEY]
         )
-        incoming = incoming.subtract(previous)
-    rows = incoming.select(
-        *typed_columns(), *[F.col(c).alias(text) for c, text in _LANDED_TEXT.items()]
-    )
-    rows.write.mode("append").partitionBy("played_at_date").parquet(f"{store}/rows")
-    ledger = spark.createDataFrame([(b,) for b in batch_ids], "batch_id STRING")
-    ledger.write.mode("append").parquet(f"{store}/batches")
-    return batch_ids
+        incoming = _staged(incoming.subtract(previous), "unseen-rows")
+    _append(_with_landed_text(incoming), store)
+    polls.write.mode("append").parquet(f"{store}/batches")
+    return merged

@@ -62,6 +62,15 @@ def _play_fields(item: Column, url_key: str) -> list[Column]:
     ]
 
 
+def poll_fields(polls: DataFrame, **fields: str) -> DataFrame:
+    """Polls whose ``items`` hold only the named ``fields``, given as paths below an item.
+
+    The scan then reads just those, and later shuffles carry no more.
+    """
+    zipped = F.arrays_zip(*[F.col(f"items.{path}").alias(name) for name, path in fields.items()])
+    return polls.select("poll_id", "listener_id", "polled_at", zipped.alias("items"))
+
+
 def explode_items(polls: DataFrame) -> DataFrame:
     """One row per element of ``items`` with its 1-based ``item_pos``.
 
@@ -147,11 +156,11 @@ def ingest_credits(
 
 def item_artists(polls: DataFrame, url_key: str = URL_KEY) -> DataFrame:
     """Every credited artist of every item, lead first, with 1-based positions."""
-    items = explode_items(unique_polls(polls))
+    items = explode_items(unique_polls(poll_fields(polls, track_id="track.id", artists="track.artists")))
     artists = items.select(
         "poll_id", "item_pos",
-        F.col("item.track.id").alias("track_id"),
-        F.posexplode("item.track.artists").alias("artist_pos", "artist"),
+        F.col("item.track_id").alias("track_id"),
+        F.posexplode("item.artists").alias("artist_pos", "artist"),
     )
     return artists.select(
         "poll_id", "item_pos",
@@ -172,7 +181,7 @@ def latest_plays(polls: DataFrame, n: int = 50) -> DataFrame:
     """
     def sort_key(item: Column, pos: Column) -> Column:
         instant = parse_instant(item["played_at"])
-        track_id = item["track"]["id"]
+        track_id = item["track_id"]
         return F.struct(
             instant.isNull().alias("no_time"),
             (-F.coalesce(F.unix_micros(instant), F.lit(0))).alias("newest"),
@@ -183,7 +192,7 @@ def latest_plays(polls: DataFrame, n: int = 50) -> DataFrame:
             track_id.alias("track_id"),
         )
 
-    ranked = unique_polls(polls).select(
+    ranked = unique_polls(poll_fields(polls, played_at="played_at", track_id="track.id")).select(
         "poll_id", "listener_id",
         F.slice(F.sort_array(F.transform("items", sort_key)), 1, n).alias("top"),
     )
@@ -207,7 +216,7 @@ def day_filter_counts(polls: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     days = polls.select(
         "poll_id", "listener_id", "polled_at",
         local_date(F.col("polled_at"), tz).alias("poll_day"),
-        F.transform("items", lambda x: local_date(parse_instant(x["played_at"]), tz)).alias("play_days"),
+        F.transform("items.played_at", lambda x: local_date(parse_instant(x), tz)).alias("play_days"),
     )
 
     def count_where(pred) -> Column:
@@ -231,7 +240,7 @@ def poll_failures(polls: DataFrame) -> DataFrame:
     A poll with NULL ``items`` gives ``missing_items``; an item gives
     ``invalid_played_at`` and/or ``missing_track_id``.
     """
-    unique = unique_polls(polls)
+    unique = unique_polls(poll_fields(polls, played_at="played_at", track_id="track.id"))
     missing = unique.filter(F.col("items").isNull()).select(
         "poll_id", "listener_id",
         F.lit(None).cast("int").alias("item_pos"),
@@ -240,7 +249,7 @@ def poll_failures(polls: DataFrame) -> DataFrame:
     items = explode_items(unique)
     reasons = F.array_compact(F.array(
         F.when(parse_instant(F.col("item.played_at")).isNull(), F.lit(INVALID_PLAYED_AT)),
-        F.when(F.col("item.track.id").isNull(), F.lit(MISSING_TRACK_ID)),
+        F.when(F.col("item.track_id").isNull(), F.lit(MISSING_TRACK_ID)),
     ))
     bad_items = items.select(
         "poll_id", "listener_id", "item_pos", F.explode(reasons).alias("reason")
@@ -270,10 +279,10 @@ def plays_never_landed(polls: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     A play is (listener, instant, track id), NULL ids equal.  Such plays were
     never landed because the same-day rule dropped them in every poll.
     """
-    items = explode_items(unique_polls(polls)).select(
+    items = explode_items(poll_fields(polls, played_at="played_at", track_id="track.id")).select(
         "listener_id", "polled_at",
         parse_instant(F.col("item.played_at")).alias("played_at"),
-        F.col("item.track.id").alias("track_id"),
+        F.col("item.track_id").alias("track_id"),
     ).filter(F.col("played_at").isNotNull())
     seen = items.groupBy("listener_id", "played_at", "track_id").agg(
         F.max(F.coalesce(same_local_day(F.col("played_at"), F.col("polled_at"), tz), F.lit(False)).cast("int"))
@@ -288,42 +297,26 @@ def poll_gap_risk(polls: DataFrame, page_size: int = 50) -> DataFrame:
     """Full polls sharing no play with the listener's previous poll.
 
     When a poll returns a full page and none of its plays appear in the
-    previous poll, plays between the two may have been missed.  The previous
-    poll comes from a window over the small per-poll rows; shared plays are
-    found with a null-safe semi join on (previous poll, played_at text, track).
+    previous poll, plays between the two may have been missed.  Each poll is
+    one row with the time text and track of its plays, so the two pages are
+    compared inside a row; NULLs are equal.
     """
-    unique = unique_polls(polls).filter(F.col("items").isNotNull())
+    def play_key(item: Column) -> Column:
+        return F.to_json(F.struct(item["played_at"], item["track_id"]))
+
+    pages = unique_polls(poll_fields(polls, played_at="played_at", track_id="track.id")).select(
+        "listener_id", "poll_id", "polled_at", F.transform("items", play_key).alias("plays")
+    ).filter(F.col("plays").isNotNull())
     order = Window.partitionBy("listener_id").orderBy("polled_at", "poll_id")
-    sequence = unique.select(
-        "listener_id", "poll_id", "polled_at",
-        F.size("items").alias("n_items"),
+    return pages.select(
+        "listener_id", "poll_id", "polled_at", "plays",
         F.lag("poll_id").over(order).alias("previous_poll_id"),
         F.lag("polled_at").over(order).alias("previous_polled_at"),
-    )
-    candidates = sequence.filter(
-        F.col("previous_poll_id").isNotNull() & (F.col("n_items") >= page_size)
-    )
-    plays = explode_items(unique).select(
-        "poll_id",
-        F.col("item.played_at").alias("played_at_text"),
-        F.col("item.track.id").alias("track_id"),
-    )
-    current = plays.join(candidates.select("poll_id", "previous_poll_id"), "poll_id")
-    prev = plays.select(
-        F.col("poll_id").alias("p_poll_id"),
-        F.col("played_at_text").alias("p_text"),
-        F.col("track_id").alias("p_track"),
-    )
-    shared = current.join(
-        prev,
-        (current["previous_poll_id"] == prev["p_poll_id"])
-        & current["played_at_text"].eqNullSafe(prev["p_text"])
-        & current["track_id"].eqNullSafe(prev["p_track"]),
-        "left_semi",
-    ).select("poll_id").distinct()
-    return candidates.join(shared, "poll_id", "left_anti").select(
-        "listener_id", "poll_id", "polled_at", "previous_poll_id", "previous_polled_at"
-    )
+        F.lag("plays").over(order).alias("previous_plays"),
+    ).filter(
+        F.col("previous_poll_id").isNotNull() & (F.size("plays") >= page_size)
+        & ~F.arrays_overlap("plays", "previous_plays")
+    ).drop("plays", "previous_plays")
 
 
 def play_times(polls: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:

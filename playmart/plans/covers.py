@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators import enrich
-from playmart.session import configure, work_dir
+from playmart.session import configure, home_dir
 from playmart.sources.landing import write_csv_export
-from playmart.sources.tables import read_input
+from playmart.sources.tables import read_input, save_table
 
 
 def track_ids_from_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,17 +20,25 @@ def track_ids_from_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_covers(spark: SparkSession, data_dir: str, export_path: str | None = None) -> DataFrame:
     """Append the cover URL to every listed link and replace the CSV export.
 
-    Returns the enriched rows; the export at ``export_path`` (by default a
-    fresh folder of the shared working location) holds the same rows.
+    Returns the enriched rows, saved once; the export at ``export_path`` (by
+    default ``covers`` in the data set's folder) holds the same rows.
     """
     configure(spark)
     enriched = enrich.enrich_covers(
         read_input(spark, data_dir, "track_urls"), read_input(spark, data_dir, "catalogue")
     )
-    write_csv_export(enriched, export_path or work_dir(spark, "covers") + "/export")
+    home = home_dir(spark, data_dir)
+    enriched = save_table(enriched, home, "covered_links")
+    write_csv_export(enriched, export_path or f"{home}/covers")
     return enriched
 
 
+def look_up_catalogue(spark: SparkSession, data_dir: str, make_client: Callable[[], enrich.TrackClient]) -> DataFrame:
+    """Ask a lookup service for every distinct listed track id, once, and save the answers."""
+    found = enrich.fetch_catalogue(read_input(configure(spark), data_dir, "track_urls"), make_client)
+    return save_table(found, home_dir(spark, data_dir), "looked_up_catalogue")
+
+
 _ID = "split_part(string_split(track_url, '/')[-1], '?', 1)"
 
 TRACK_IDS_FROM_URLS_SQL = f"SELECT *, {_ID} AS track_id FROM track_urls"

@@ -15,7 +15,7 @@ from playmart.operators.clean import clean_artists, clean_tracks, credits_per_ba
 from playmart.plans.common import polls
 from playmart.plans.warehouse import load_warehouse, row_counts
 from playmart.schemas import INGESTED_PLAYS, LANDED_CREDITS, LANDED_PLAYS
-from playmart.session import DEFAULT_TZ, URL_KEY, work_dir
+from playmart.session import DEFAULT_TZ, URL_KEY, home_dir
 from playmart.sources.landing import read_landing, write_landing
 from playmart.sources.tables import save_table
 
@@ -61,26 +61,26 @@ def read_landed_credits(spark: SparkSession, landing: str) -> DataFrame:
 
 def ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every poll's same-day plays and return the landed play rows."""
-    landing = work_dir(spark, "landing")
+    landing = f"{home_dir(spark, data_dir)}/landing"
     land_plays(ingest.unique_polls(polls(spark, data_dir)), landing)
     return read_landed_plays(spark, landing)
 
 
 def ingest_poll_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the credits of every kept play and return them, once per batch."""
-    landing = work_dir(spark, "landing")
+    landing = f"{home_dir(spark, data_dir)}/landing"
     land_credits(ingest.unique_polls(polls(spark, data_dir)), landing)
     return read_landed_credits(spark, landing)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land poll documents, then merge, clean and save the whole warehouse; report row counts."""
-    root = work_dir(spark, "warehouse")
+    root = home_dir(spark, data_dir)
     land_polls(polls(spark, data_dir), f"{root}/landing")
     tables = load_warehouse(
         clean_tracks(read_landed_plays(spark, f"{root}/landing", typed=False)),
         clean_artists(read_landed_credits(spark, f"{root}/landing")),
-        f"{root}/tables",
+        f"{root}/polled",
     )
     return row_counts(tables)
 
@@ -118,7 +118,7 @@ def poll_gap_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set failed responses and unlandable items aside in a quarantine table."""
     failures = ingest.poll_failures(polls(spark, data_dir))
-    return save_table(failures, work_dir(spark, "quarantine"), "poll_failures")
+    return save_table(failures, home_dir(spark, data_dir), "poll_failures")
 
 
 def duplicate_poll_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def parse_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_poll_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct landed play rows over all polls at once."""
-    return ingest.distinct_ingested(ingest.ingest_plays(polls(spark, data_dir)))
+    return ingest.distinct_ingested(ingest.ingest_plays(polls(spark, data_dir), dedup_polls=False))
 
 
 # DuckDB statements.  ``items`` flattens the distinct polls once; the other

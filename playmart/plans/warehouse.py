@@ -1,9 +1,9 @@
 """Warehouse jobs: merge and clean the landed history, build and save the star schema.
 
 Every saved table is replaced whole, so rerunning a job on the same input
-gives the same tables.  Jobs save below a fresh folder of the shared
-checkpoint location (see :func:`playmart.session.work_dir`) and return what
-they saved, read back from storage.
+gives the same tables.  Jobs save in the data set's own folder (see
+:func:`playmart.session.home_dir`) and return what they saved, read back from
+storage.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playmart.operators import quality, star
 from playmart.operators.clean import clean_artists as merge_credits
 from playmart.operators.clean import clean_tracks as merge_plays
+from playmart.operators.incremental import rebuild_tracks
 from playmart.plans.common import (
     ARTISTS_SQL,
     TRACKS_SQL,
@@ -26,7 +27,7 @@ from playmart.plans.common import (
     with_tracks,
 )
 from playmart.schemas import LANDED_PLAYS, column_names
-from playmart.session import DEFAULT_TZ, work_dir
+from playmart.session import DEFAULT_TZ, home_dir, work_dir
 from playmart.sources.landing import read_landing, write_landing
 from playmart.sources.tables import save_table
 
@@ -69,18 +70,27 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def _saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return save_table(df, work_dir(spark, "warehouse"), name)
+def star_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where the star schema of a data set is saved."""
+    return f"{home_dir(spark, data_dir)}/star"
+
+
+def tracks_store(spark: SparkSession, data_dir: str) -> str:
+    """Where the ``tracks`` table is saved that later batches are merged into."""
+    return f"{home_dir(spark, data_dir)}/tracks"
 
 
 def clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every landed play batch into the typed ``tracks`` table and save it."""
-    return _saved(spark, tracks_table(spark, data_dir), "tracks")
+    """Merge every landed play batch into the typed ``tracks`` table and save it.
+
+    Batches that land later can be merged into the saved table.
+    """
+    return rebuild_tracks(landed_plays(spark, data_dir), tracks_store(spark, data_dir))
 
 
 def clean_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every landed credit batch into the ``artists`` bridge and save it."""
-    return _saved(spark, artists_table(spark, data_dir), "artists")
+    return save_table(artists_table(spark, data_dir), star_dir(spark, data_dir), "artists")
 
 
 def stage_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,13 +100,13 @@ def stage_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension, saved and returned in time order."""
-    saved = _saved(spark, star.dim_date(tracks_table(spark, data_dir)), "dim_date")
+    saved = save_table(star.dim_date(tracks_table(spark, data_dir)), star_dir(spark, data_dir), "dim_date")
     return saved.orderBy(F.col("played_at").asc_nulls_last())
 
 
 def dim_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track dimension: track and context attributes of every play."""
-    return _saved(spark, star.dim_tracks(tracks_table(spark, data_dir)), "dim_tracks")
+    return save_table(star.dim_tracks(tracks_table(spark, data_dir)), star_dir(spark, data_dir), "dim_tracks")
 
 
 def dim_album_per_play(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,13 +116,13 @@ def dim_album_per_play(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_album(spark: SparkSession, data_dir: str) -> DataFrame:
     """The album dimension: one row per album and lead-artist variant."""
-    return _saved(spark, star.dim_album(tracks_table(spark, data_dir)), "dim_album")
+    return save_table(star.dim_album(tracks_table(spark, data_dir)), star_dir(spark, data_dir), "dim_album")
 
 
 def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist dimension: credited artists with their tracks' lead-artist URLs."""
     tracks = tracks_table(spark, data_dir)
-    return _saved(spark, star.dim_artists(artists_table(spark, data_dir), tracks), "dim_artists")
+    return save_table(star.dim_artists(artists_table(spark, data_dir), tracks), star_dir(spark, data_dir), "dim_artists")
 
 
 def fact_track_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +131,7 @@ def fact_track_history(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = star.fact_track_history(
         tracks, star.dim_artists(artists_table(spark, data_dir), tracks), star.dim_album(tracks)
     )
-    return _saved(spark, fact, "fact_track_history").orderBy(F.col("played_at").asc_nulls_last())
+    return save_table(fact, star_dir(spark, data_dir), "fact_track_history").orderBy(F.col("played_at").asc_nulls_last())
 
 
 def friday_dates(spark: SparkSession, data_dir: str, day: str = "Friday") -> DataFrame:
@@ -146,7 +156,7 @@ def preview_tracks(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def model_landed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge and clean the landed history, save the warehouse, report row counts."""
-    warehouse = work_dir(spark, "warehouse")
+    warehouse = star_dir(spark, data_dir)
     tables = load_warehouse(
         merge_plays(landed_plays(spark, data_dir)),
         merge_credits(landed_credits(spark, data_dir)),
@@ -196,19 +206,17 @@ _DIM_ARTISTS = """SELECT DISTINCT a.artist_id, a.artist_name, t.artist_url
                   FROM artists AS a JOIN tracks AS t ON a.track_id = t.track_id"""
 DIM_ARTISTS_SQL = with_tracks(_DIM_ARTISTS)
 
-#: The fact written with plain inner joins to every dimension; DISTINCT
-#: removes the fan-out the joins create.
-FACT_TRACK_HISTORY_SQL = with_tracks(f"""
-, dim_date AS ({_CALENDAR}), dim_album AS ({_DIM_ALBUM}), dim_artists AS ({_DIM_ARTISTS}),
-dim_tracks AS (SELECT track_id, played_at FROM tracks)
-SELECT DISTINCT og.track_id, og.album_artist_id AS artist_id, al.album_artist_id, og.album_id,
-       d.date_id, og.played_at, og.duration_ms, og.explicit, og.popularity, og.track_number,
-       og.total_tracks, og.listener_id
-FROM tracks AS og
-JOIN (SELECT DISTINCT track_id FROM dim_tracks) AS t ON og.track_id = t.track_id
-JOIN (SELECT DISTINCT artist_id FROM dim_artists) AS ar ON og.album_artist_id = ar.artist_id
-JOIN dim_album AS al ON og.album_id = al.album_id
-JOIN dim_date AS d ON og.played_at = d.played_at
+#: The fact: plays of a known track at a known time whose lead artist is credited
+#: somewhere, once for each lead artist that the play's album is listed under.
+FACT_TRACK_HISTORY_SQL = with_tracks("""
+, leads AS (SELECT album_id, list(DISTINCT coalesce(album_artist_id, '')) AS ids FROM tracks GROUP BY album_id)
+SELECT DISTINCT track_id, album_artist_id AS artist_id, nullif(lead, '') AS album_artist_id, album_id,
+       strftime(played_at, '%Y%m%d') AS date_id, played_at, duration_ms, explicit,
+       popularity, track_number, total_tracks, listener_id
+FROM (SELECT tracks.*, unnest(leads.ids) AS lead FROM tracks JOIN leads USING (album_id))
+WHERE track_id IS NOT NULL AND played_at IS NOT NULL
+  AND EXISTS (FROM artists WHERE artists.artist_id = album_artist_id
+              AND artists.track_id IN (SELECT track_id FROM tracks))
 ORDER BY played_at
 """)
 

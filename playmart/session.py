@@ -4,15 +4,18 @@ Every job calls :func:`configure` first.  Times in the feed are instants, and
 the jobs read text without a zone as UTC, so the session time zone is pinned
 to UTC; local time is always computed explicitly with a named zone.
 
-Jobs that must write intermediate or output tables (landing folders, saved
-warehouse tables, streaming checkpoints) write below the shared folder the
-cluster names in ``spark.checkpoint.dir``; see :func:`work_dir`.
+Tables, landings and exports that outlast a job lie in the warehouse folder,
+in one place per data set, so a rerun replaces them; see :func:`home_dir`.
+Intermediate files and streaming checkpoints go to a new folder below the one
+the cluster names in ``spark.checkpoint.dir``; see :func:`work_dir`.
 """
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -62,3 +65,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below :func:`checkpoint_root` for one run of a job."""
     return f"{checkpoint_root(spark)}/playmart-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def home_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where the jobs over ``data_dir`` keep their tables, the same in every run.
+
+    It lies in ``spark.sql.warehouse.dir``.  Data sets of one name in different
+    places stay apart.
+    """
+    where = data_dir.rstrip("/")
+    name = f"{os.path.basename(where)}-{zlib.crc32(where.encode()):08x}"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/playmart/{name}"

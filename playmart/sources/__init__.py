@@ -9,10 +9,10 @@ from playmart.sources.landing import (
     write_landing,
 )
 from playmart.sources.polls import read_polls
-from playmart.sources.tables import conform, read_input, read_table, register, save_table, union_batches
+from playmart.sources.tables import conform, read_input, read_table, save_table, union_batches
 
 __all__ = [
     "conform", "read_csv_export", "read_input", "read_jdbc", "read_landing", "read_link_list",
-    "read_polls", "read_table", "register", "save_table", "union_batches", "write_csv_export",
+    "read_polls", "read_table", "save_table", "union_batches", "write_csv_export",
     "write_jdbc", "write_landing",
 ]

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.session import work_dir
+
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
     """Cast ``df`` to a declared schema: the declared columns, in order, with their types.
@@ -44,11 +46,14 @@ def table_path(warehouse: str, name: str) -> str:
 def save_table(df: DataFrame, warehouse: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace table ``name`` under ``warehouse`` with ``df`` and return the saved table.
 
-    The returned DataFrame reads the written files, which also cuts the
-    lineage of whatever computed ``df``.
+    ``df`` is worked out into a new folder first, so a job that fails leaves the
+    earlier table as it was.  The returned DataFrame reads the written files,
+    which also cuts the lineage of whatever computed ``df``.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    staged = work_dir(spark, f"staged-{name}")
+    df.write.parquet(staged)
+    writer = spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     path = table_path(warehouse, name)
@@ -61,7 +66,3 @@ def read_table(spark: SparkSession, warehouse: str, name: str, columns: list[str
     df = spark.read.parquet(table_path(warehouse, name))
     return df.select(*columns) if columns else df
 
-
-def register(spark: SparkSession, warehouse: str, name: str) -> None:
-    """Expose a saved table to SQL as a temporary view of the same name."""
-    spark.read.parquet(table_path(warehouse, name)).createOrReplaceTempView(name)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from playmart.operators.clean import clean_tracks
-from playmart.operators.incremental import merge_new_batches, read_tracks
+from playmart.operators.incremental import merge_new_batches, read_tracks, rebuild_tracks
 from playmart.schemas import LANDED_PLAYS
 from tests.conftest import normalized
 
@@ -35,12 +35,12 @@ def _landed(spark):
 def test_merges_equal_full_rebuild(spark, tmp_path):
     landed = _landed(spark)
     store = str(tmp_path / "tracks")
-    assert merge_new_batches(landed.filter("batch_id < 'b20241201_000000'"), store) == ["b20241130_053000"]
+    assert merge_new_batches(landed.filter("batch_id < 'b20241201_000000'"), store) == 1
     assert read_tracks(spark, store).count() == 2
     merge_new_batches(landed.filter("batch_id < 'b20241203_000000'"), store)
-    assert merge_new_batches(landed.filter("batch_id < 'b20241203_000000'"), store) == []
+    assert merge_new_batches(landed.filter("batch_id < 'b20241203_000000'"), store) == 0
     merge_new_batches(landed, store)
-    assert merge_new_batches(landed, store) == []
+    assert merge_new_batches(landed, store) == 0
     assert normalized(read_tracks(spark, store).collect()) == normalized(clean_tracks(landed).collect())
 
 
@@ -62,3 +62,22 @@ def test_order_of_arrival_does_not_matter(spark, tmp_path):
     merge_new_batches(landed.filter("batch_id = 'b20241202_053000'"), store)
     merge_new_batches(landed, store)
     assert normalized(read_tracks(spark, store).collect()) == normalized(clean_tracks(landed).collect())
+
+
+def test_rows_landing_later_in_a_merged_batch_are_added(spark, tmp_path):
+    rows = [_row(f"t{i}", "2024-11-30 10:00:00+05:30", 50, "b20241130_053000", listener=i % 5) for i in range(20)]
+    landed = spark.createDataFrame(rows, LANDED_PLAYS)
+    store = str(tmp_path / "tracks")
+    merge_new_batches(landed.filter("listener_id = 0"), store)
+    assert merge_new_batches(landed, store) == 4
+    assert normalized(read_tracks(spark, store).collect()) == normalized(clean_tracks(landed).collect())
+
+
+def test_batches_merge_into_the_table_that_the_cleaning_saves(spark, tmp_path):
+    landed = _landed(spark)
+    store = str(tmp_path / "tracks")
+    for _ in range(2):  # a rerun replaces the table
+        first = rebuild_tracks(landed.filter("batch_id < 'b20241202'"), store)
+    assert first.count() == 2
+    merge_new_batches(landed, store)
+    assert normalized(read_tracks(spark, store).collect()) == normalized(clean_tracks(landed).collect())

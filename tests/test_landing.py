@@ -14,14 +14,14 @@ def _credits(spark, rows):
 
 def test_round_trip_keeps_awkward_text(spark, tmp_path):
     # Made-up names chosen to break naive CSV handling.
-    names = ['Comma, Inc', 'Say "hi"', "Two\nlines", "  padded  ", "NA", "Ünïcödé ✓", None, "x" * 500]
+    names = ['Comma, Inc', 'Say "hi"', "Two\nlines", "  padded  ", "NA", "Ünïcödé ✓", None, "", "x" * 500]
     rows = [(f"t{i}", f"a{i}", n, "b20241201_000000", 1) for i, n in enumerate(names)]
     path = str(tmp_path / "credits")
     write_landing(_credits(spark, rows), path)
     back = read_landing(spark, path, LANDED_CREDITS)
     assert back.columns == ["track_id", "artist_id", "artist_name", "batch_id"]
     got = sorted((r["track_id"], r["artist_name"]) for r in back.collect())
-    assert got == sorted((f"t{i}", n) for i, n in enumerate(names))
+    assert got == sorted((f"t{i}", n) for i, n in enumerate(names))  # NULL and empty text stay apart
 
 
 def test_rewriting_a_batch_replaces_only_that_poll(spark, tmp_path):
