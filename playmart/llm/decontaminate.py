@@ -110,7 +110,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     hit = (
         spans.select("doc_id", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("length") - 1)).alias("at"))
         .distinct().groupBy("doc_id").agg(F.count("*").alias("n_hit"))
-    )
+    )
     ids = matches.groupBy("doc_id", "item_id").agg(F.max("exact").alias("exact")).where("item_id is not null").groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("item_id").cast("string")))).alias("items"),
         F.sort_array(F.collect_set(F.when(~F.col("exact"), F.col("item_id").cast("string")))).alias("near_items"),
@@ -120,4 +120,4 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
         "doc_id", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items"),
         F.col("n_hit").isNotNull().alias("contaminated"),
-    )
+    )

@@ -99,7 +99,7 @@ def train(sequences: list[tuple[str, list[str]]]) -> dict:
     model = {
         "languages": languages, "lexicon": {w: i for i, w in enumerate(common)},
         "weights": np.zeros((BUCKETS + len(common), len(languages))), "transitions": np.zeros((len(languages),) * 2),
-    }
+    }
     full = [(languages.index(lang), words) for lang, words in sequences if len(words) == SEQUENCE_WORDS]
     short = [(languages.index(lang), words) for lang, words in sequences if len(words) < SEQUENCE_WORDS]
     for lang, words in short:  # repeat short ones to full length
@@ -151,14 +151,14 @@ def fit_language(docs: DataFrame) -> dict:
     picked = (
         docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang")
         .withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= TRAINING_DOCUMENTS).drop("nth")
-    )
+    )
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     parts = per_text(texts, lambda: _sequences, "parts array<string>").select("doc_id", F.posexplode("parts").alias("at", "part"))
     some = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at")
     rows = (
         parts.join(F.broadcast(picked), "doc_id").withColumn("nth", F.row_number().over(some))
         .where(F.col("nth") <= TRAINING_SEQUENCES).orderBy("lang", "nth").select("lang", "part").collect()
-    )
+    )
     return train([(r["lang"], r["part"].split()) for r in rows])
 
 

@@ -69,7 +69,7 @@ def encode(docs: DataFrame, train: Column) -> DataFrame:
         row = {
             "group_id": ids[0], "doc_ids": np.array(ids, "<i8").tobytes(), "train": np.array(flags, "?").tobytes(),
             "sizes": np.array([len(t) for t in texts], "<i4").tobytes(), "words": words.tobytes(), "codes": codes.tobytes(),
-        }
+        }
         return pa.RecordBatch.from_pylist([row], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +136,7 @@ def count(groups: DataFrame) -> DataFrame:
                     rows = [
                         {"order": order, "part": p, "group_id": row["group_id"], "keys": _planes(keys[a:b]), "counts": own[a:b].tobytes()}
                         for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a
-                    ]
+                    ]
                     yield pa.RecordBatch.from_pylist(rows, schema=asked)
 
     def add_up(part: pa.Table) -> pa.Table:

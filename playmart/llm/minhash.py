@@ -116,7 +116,7 @@ def _posting_index(reps: DataFrame) -> DataFrame:
         postings.join(often, "posting")
         .groupBy("rep", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("n", "posting"))).alias("shared"))
         .where(F.size("shared") >= MATCHES)
-    )
+    )
     return saved(shared.select("rep", "n_shingles", F.col("shared.posting").alias("shared")), "posting-index")
 
 
@@ -142,7 +142,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             F.explode(F.slice("shared", 1, F.size("shared") - (MATCHES - 1))).alias("posting"),
         ),
         "prefixes",
-    )
+    )
     links = found = None
     for turn in range(MERGING_PASSES + 1):
         if found is None:
@@ -164,7 +164,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     return sketches.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         (F.coalesce("component_id", "doc_id") == F.col("doc_id")).alias("kept"),
-    )
+    )
 
 
 def _first_in_posting(posted: DataFrame, turn: int) -> DataFrame:
@@ -182,7 +182,7 @@ def _first_in_posting(posted: DataFrame, turn: int) -> DataFrame:
         posted.join(first.where("low < high"), "posting").where("component <> first.component")
         .groupBy(F.col("rep").alias("a"), F.col("first.rep").alias("b")).agg(F.count("*").alias("votes"))
         .where("votes > 1").select("a", "b")
-    )
+    )
 
 
 def _across_components(posted: DataFrame, percent: int) -> DataFrame:
@@ -195,4 +195,4 @@ def _across_components(posted: DataFrame, percent: int) -> DataFrame:
         b,
         (a["posting"] == b["posting"]) & (F.col("component_a") < F.col("component_b"))
         & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent),
-    ).select("a", "b").distinct()
+    ).select("a", "b").distinct()

@@ -99,7 +99,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         docs.where("text is not null").select("doc_id", F.explode(F.array(*map(_proposed, KINDS))).alias("k"))
         .select("doc_id", "k.kind", F.posexplode("k.found").alias("nth", "m"))
         .select("doc_id", "kind", "nth", "m.gaps.gap", "m.gaps.before", "m.match").where("match is not null")
-    )
+    )
     so_far = Window.partitionBy("doc_id", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     size = F.length("match")
     told = F.lit(False)
@@ -118,7 +118,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             ).alias("span"),
         )
         .groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    )
+    )
     kept = F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["score"].alias("score")))
     none = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
     return docs.select("doc_id").join(spans, "doc_id", "left").select("doc_id", F.coalesce(kept, none).alias("spans"))

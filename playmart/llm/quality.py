@@ -37,7 +37,7 @@ def _byte_classes() -> np.ndarray:
         name = (
             "lead" if b >= 0xC0 else "follow" if b >= 0x80 else "lower" if c.islower() else "upper" if c.isupper()
             else "digit" if c.isdigit() else "control" if b < 32 and c != "\n" else c
-        )
+        )
         out[b] = groups.setdefault(name, len(groups))
     return out
 
@@ -117,7 +117,7 @@ def train(bags: list[np.ndarray], labels: np.ndarray) -> dict[str, np.ndarray]:
         "W": rng.normal(0, d**-0.5, (d, HIDDEN)), "b": np.zeros(HIDDEN), "V": rng.normal(0, HIDDEN**-0.5, (HIDDEN, ATTENTION)),
         "U": rng.normal(0, HIDDEN**-0.5, (HIDDEN, ATTENTION)), "a": np.zeros(ATTENTION), "w": np.zeros(HIDDEN),
         "c": np.array(np.log(share / (1 - share))),
-    }
+    }
     fixed = {"mean": every.mean(0), "spread": every.std(0) + 0.01}
     moment = {k: [np.zeros_like(p), np.zeros_like(p)] for k, p in net.items()}
     step = 0
@@ -139,7 +139,7 @@ def train(bags: list[np.ndarray], labels: np.ndarray) -> dict[str, np.ndarray]:
             slope = {
                 "W": f["x"].T @ d_h, "b": d_h.sum(0), "V": h.T @ d_v, "U": h.T @ d_u, "a": (d_e * v * u).sum(0),
                 "w": f["z"].T @ d_out, "c": d_out.sum(),
-            }
+            }
             step += 1
             rate = RATE * (1 - epoch / EPOCHS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
             for k, g in slope.items():

@@ -86,7 +86,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
         F.size("near_items").cast("long").alias("n_near_items"),
-    )
+    )
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ KEYWORDS = {
     "api_key": "assign", "apikey": "assign", "akia": "access",
     "ghp_": "github", "gho_": "github", "ghu_": "github", "ghs_": "github", "ghr_": "github",
     "npm_": "npm", "eyj": "jwt",
-}
+}
 
 PATTERNS = {
     "assign": re.compile(

@@ -151,7 +151,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
             F.concat(F.array(F.col("band").cast("long")), "codes").alias("bands"),
             F.when(F.col("block") == F.col("other"), 2).when(F.col("block") < F.col("other"), 0).otherwise(1).alias("side"),
         )
-    )
+    )
 
     def compare(rows: pa.Table) -> list:
         x, codes = (rows.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1) for c in ("embedding", "bands"))
@@ -169,4 +169,4 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     return result.select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
-    )
+    )

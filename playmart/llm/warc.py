@@ -47,7 +47,7 @@ def _record(kind: str, record_id: str, block: bytes, date: str, *more: str) -> b
     head = [
         "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{record_id}>", f"WARC-Date: {date}", *more,
         f"Content-Length: {len(block)}",
-    ]
+    ]
     return "\r\n".join([*head, "", ""]).encode("utf-8", "replace") + block
 
 
@@ -190,9 +190,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         yield {
             "page_id": record, "record_type": type, "refers_to": refers_to, "payload_bytes": payload_bytes,
             "payload_digest": digest, "intact": digest == stated_digest,
-        }
+        }
 
     return _mapped(
         records, finish,
         "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, intact boolean",
-    )
+    )

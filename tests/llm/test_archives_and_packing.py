@@ -34,7 +34,7 @@ def _tokenizer_file():
 TEXTS = [
     None, "", " ", "a  b", " a", "a ", "a\n b", "a \nb", "a\n\nb c", "a b c", "x\0y z", "it's we'll, don't", "&&&, x", "²b, c",
     "́a b", "<|endoftext|> a<|endoftext|>b", "a\tb", "word " * 700, "word " * 5000, "same text here", "same text here",
-]
+]
 
 
 def test_sequences_are_whole_and_gapless(docs):

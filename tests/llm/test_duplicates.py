@@ -49,7 +49,7 @@ def test_near_duplicates_equal_all_pairs(docs, words):
     sets = list(map(shingles, texts))
     linked = [
         (i, j) for i in range(len(sets)) for j in range(i) if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])
-    ]
+    ]
     want = _components(range(len(texts)), linked)
     for r in minhash.near_duplicates(docs(texts), words).collect():
         i = r["doc_id"]
