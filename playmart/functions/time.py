@@ -75,6 +75,25 @@ def batch_id(polled_at: Column | str) -> Column:
     return F.concat(F.lit("b"), utc_stamp(polled_at, "yyyyMMdd_HHmmss"))
 
 
+def local_text(instant: Column | str, tz: str = DEFAULT_TZ) -> Column:
+    """An instant as the landing writes it: local time of ``tz`` with its offset.
+
+    ``2024-10-25 08:30:00.123000+05:30``; the fraction is left out when zero.
+    """
+    at = _col(instant)
+    local = F.from_utc_timestamp(at, tz)
+    minutes = ((F.unix_micros(local) - F.unix_micros(at)) / 60_000_000).cast("int")
+    offset = F.format_string("%s%02d:%02d", F.when(minutes < 0, "-").otherwise("+"),
+                             F.floor(F.abs(minutes) / 60).cast("int"), F.abs(minutes) % 60)
+    whole = F.unix_micros(at) % 1_000_000 == 0
+    wall = to_local(at, tz)
+    return F.concat(
+        F.when(whole, F.date_format(wall, "yyyy-MM-dd HH:mm:ss"))
+        .otherwise(F.date_format(wall, "yyyy-MM-dd HH:mm:ss.SSSSSS")),
+        offset,
+    )
+
+
 def strip_offset(text: Column | str) -> Column:
     """Remove a trailing ``Z`` or UTC offset without moving the clock."""
     return F.regexp_replace(_col(text), r"(Z|[+-]\d{2}:?\d{2})$", "")

@@ -475,3 +475,48 @@ def top_albums(plays_df: DataFrame, n: int = 10) -> DataFrame:
     return per_album.withColumn("rank", F.row_number().over(order).cast("int")).filter(
         F.col("rank") <= n
     ).select("year", "month", "rank", "album_id", "lead_artist_name", "plays", "distinct_tracks")
+
+
+def related_artists(plays_df: DataFrame, n: int = 10) -> DataFrame:
+    """For each lead artist, the ``n`` artists most often heard on the same listening days.
+
+    A listening day is one listener's day.  ``similarity`` is the number of
+    days that both artists occur on, divided by the days that either does;
+    ties go to the smaller id.  Pairs are formed inside a listening day, which
+    holds no more artists than one person can hear in a day.
+    """
+    known = plays_df.filter(F.col("album_artist_id").isNotNull() & F.col("played_at_date").isNotNull())
+    heard = known.select("listener_id", "played_at_date", "album_artist_id").distinct()
+    artists = known.groupBy("album_artist_id").agg(F.min("album_artist_name").alias("artist_name")).join(
+        heard.groupBy("album_artist_id").agg(F.count(F.lit(1)).alias("days")), "album_artist_id"
+    )
+    pairs = (
+        heard.join(heard.withColumnRenamed("album_artist_id", "related_artist_id"), ["listener_id", "played_at_date"])
+        .filter("album_artist_id <> related_artist_id")
+        .groupBy("album_artist_id", "related_artist_id").agg(F.count(F.lit(1)).alias("shared_days"))
+    )
+    related = artists.select(
+        F.col("album_artist_id").alias("related_artist_id"),
+        F.col("artist_name").alias("related_artist_name"),
+        F.col("days").alias("related_days"),
+    )
+    scored = pairs.join(artists, "album_artist_id").join(related, "related_artist_id").withColumn(
+        "similarity", F.col("shared_days") / (F.col("days") + F.col("related_days") - F.col("shared_days"))
+    )
+    return _ranked_top_per(scored, "album_artist_id", "similarity", "related_artist_id", n).select(
+        "album_artist_id", "artist_name", "rank", "related_artist_id", "related_artist_name",
+        "shared_days", "similarity",
+    )
+
+
+def current_values(tracks: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Per ``key``, the latest known value of each column, so that a renamed artist has one name.
+
+    Rows without a time count as earliest; ties go to the smallest value.
+    """
+    def latest(c: str) -> Column:
+        age = -F.unix_micros(F.col("played_at").cast("timestamp"))
+        found = F.struct(F.col("played_at").isNull().alias("untimed"), age.alias("age"), F.col(c).alias("value"))
+        return F.min(F.when(F.col(c).isNotNull(), found))["value"].alias(c)
+
+    return tracks.filter(F.col(key).isNotNull()).groupBy(key).agg(*[latest(c) for c in columns])

@@ -56,8 +56,3 @@ def clean_tracks(landed: DataFrame) -> DataFrame:
 def clean_artists(landed_credits: DataFrame) -> DataFrame:
     """The ``artists`` bridge: distinct (track_id, artist_id, artist_name), NULLs equal."""
     return landed_credits.select("track_id", "artist_id", "artist_name").distinct()
-
-
-def credits_per_batch(landed_credits: DataFrame) -> DataFrame:
-    """Landed credits with repeats inside one batch removed."""
-    return landed_credits.select("track_id", "artist_id", "artist_name", "batch_id").distinct()

@@ -100,6 +100,23 @@ def same_local_day(played_at: Column, polled_at: Column, tz: str = DEFAULT_TZ) -
     return local_date(played_at, tz) == local_date(polled_at, tz)
 
 
+def kept_items(
+    polls: DataFrame, tz: str = DEFAULT_TZ, url_key: str = URL_KEY, same_day_only: bool = True
+) -> DataFrame:
+    """Play rows of the items that are landed, with their ``poll_id``, ``item_pos`` and ``batch_id``.
+
+    Items of a redelivered response appear once per delivery.
+    """
+    rows = flatten_items(polls, url_key)
+    keep = (
+        same_local_day(F.col("played_at"), F.col("polled_at"), tz)
+        if same_day_only else F.col("played_at").isNotNull()
+    )
+    return rows.filter(keep).select(
+        *PLAY_COLUMNS, "listener_id", batch_id("polled_at").alias("batch_id"), "poll_id", "item_pos"
+    )
+
+
 def ingest_plays(
     polls: DataFrame,
     tz: str = DEFAULT_TZ,
@@ -112,46 +129,34 @@ def ingest_plays(
     Items with an unparsable ``played_at`` are dropped.  ``batch_id`` names
     the poll's landing batch.  With ``same_day_only=False`` every valid item
     is kept, which is how a backfill lands earlier days.  ``dedup_polls``
-    removes redelivered documents first; a stream leaves that to its own
-    row deduplication.
+    removes the items of redelivered documents; a stream leaves that to its
+    own row deduplication.
     """
-    rows = flatten_items(unique_polls(polls) if dedup_polls else polls, url_key)
-    keep = (
-        same_local_day(F.col("played_at"), F.col("polled_at"), tz)
-        if same_day_only else F.col("played_at").isNotNull()
-    )
-    return rows.filter(keep).select(
-        *PLAY_COLUMNS, "listener_id", batch_id("polled_at").alias("batch_id")
-    )
+    rows = kept_items(polls, tz, url_key, same_day_only)
+    if dedup_polls:
+        rows = rows.dropDuplicates(["poll_id", "item_pos"])
+    return rows.drop("poll_id", "item_pos")
 
 
-def ingest_credits(
-    polls: DataFrame, tz: str = DEFAULT_TZ, same_day_only: bool = True, dedup_polls: bool = True
-) -> DataFrame:
-    """Track-to-artist credits of every kept play, once per landing batch.
-
-    One row per element of the track's ``artists``; repeats inside a batch
-    (NULLs equal) are dropped, the same credit in another batch stays.
-    """
-    items = explode_items(unique_polls(polls) if dedup_polls else polls)
+def kept_credits(polls: DataFrame, tz: str = DEFAULT_TZ, same_day_only: bool = True) -> DataFrame:
+    """Track-to-artist credits of every kept play, one row per element of the track's ``artists``."""
+    items = explode_items(poll_fields(polls, played_at="played_at", track_id="track.id", artists="track.artists"))
     played_at = parse_instant(F.col("item.played_at"))
     keep = (
         same_local_day(played_at, F.col("polled_at"), tz)
         if same_day_only else played_at.isNotNull()
     )
     credits = items.filter(keep).select(
-        F.col("listener_id"),
         batch_id("polled_at").alias("batch_id"),
-        F.col("item.track.id").alias("track_id"),
-        F.explode("item.track.artists").alias("artist"),
+        F.col("item.track_id").alias("track_id"),
+        F.explode("item.artists").alias("artist"),
     )
     return credits.select(
         "track_id",
         F.col("artist.id").alias("artist_id"),
         F.col("artist.name").alias("artist_name"),
         "batch_id",
-        "listener_id",
-    ).dropDuplicates(["batch_id", "listener_id", "track_id", "artist_id", "artist_name"])
+    )
 
 
 def item_artists(polls: DataFrame, url_key: str = URL_KEY) -> DataFrame:

@@ -1,75 +1,82 @@
 """Poll-feed jobs: land poll documents, inspect and validate them.
 
-Landing writes one CSV folder per batch (and listener) for plays and for
-credits; a rerun of a poll replaces its folders.  The ``*_SQL`` constants
+Landing writes one CSV folder per batch for plays and for credits; a rerun of
+a poll replaces its rows.  The ``*_SQL`` constants
 restate each result for DuckDB over the ``polls`` table.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playmart.functions import batch_id, local_text
 from playmart.operators import ingest
-from playmart.operators.clean import clean_artists, clean_tracks, credits_per_batch
+from playmart.operators.clean import clean_artists, clean_tracks
 from playmart.plans.common import polls
 from playmart.plans.warehouse import load_warehouse, row_counts
-from playmart.schemas import INGESTED_PLAYS, LANDED_CREDITS, LANDED_PLAYS
+from playmart.schemas import INGESTED_PLAYS, LANDED_CREDITS, LANDED_PLAYS, POLL_ID_DDL
 from playmart.session import DEFAULT_TZ, URL_KEY, home_dir
-from playmart.sources.landing import read_landing, write_landing
+from playmart.sources.landing import add_to_landing, merge_into_landing, read_landing
 from playmart.sources.tables import save_table
 
+#: Columns of the landed play files.
+PLAY_FILES = f"{LANDED_PLAYS}, {POLL_ID_DDL}"
 
-def land_plays(unique_polls: DataFrame, landing: str, tz: str = DEFAULT_TZ, url_key: str = URL_KEY) -> None:
-    """Land the same-day plays of de-duplicated poll documents under ``<landing>/plays``."""
-    plays = ingest.ingest_plays(unique_polls, tz, url_key, dedup_polls=False)
-    write_landing(plays, f"{landing}/plays", tz=tz)
 
+def land_plays(poll_docs: DataFrame, landing: str, tz: str = DEFAULT_TZ, url_key: str = URL_KEY) -> None:
+    """Land the same-day plays of poll documents under ``<landing>/plays``."""
+    rows = as_landed(ingest.kept_items(poll_docs, tz, url_key), tz)
+    polls_landed = poll_docs.select(batch_id("polled_at").alias("batch_id"), "poll_id")
+    add_to_landing(rows, polls_landed, f"{landing}/plays", PLAY_FILES, key=["poll_id", "item_pos"])
 
-def land_credits(unique_polls: DataFrame, landing: str, tz: str = DEFAULT_TZ) -> None:
-    """Land the credits of the kept plays under ``<landing>/credits``."""
-    credits = ingest.ingest_credits(unique_polls, tz, dedup_polls=False)
-    write_landing(credits, f"{landing}/credits", tz=tz)
+
+def as_landed(plays: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Typed plays with their times and dates as the text that the landing holds."""
+    return plays.withColumns({
+        "played_at": local_text("played_at", tz),
+        "album_release_date": F.date_format("album_release_date", "yyyy-MM-dd"),
+    })
+
+
+def land_credits(poll_docs: DataFrame, landing: str, tz: str = DEFAULT_TZ) -> None:
+    """Land the credits of the kept plays under ``<landing>/credits``, once per batch."""
+    merge_into_landing(ingest.kept_credits(poll_docs, tz), f"{landing}/credits", LANDED_CREDITS)
 
 
 def land_polls(poll_docs: DataFrame, landing: str, tz: str = DEFAULT_TZ, url_key: str = URL_KEY) -> None:
     """Land the plays and credits of poll documents under ``landing``.
 
-    ``<landing>/plays`` and ``<landing>/credits`` gain (or replace) one folder
-    per batch and listener; a poll with no play on its own day adds nothing.
-    Redelivered documents are removed once and the result is kept (memory,
-    then disk) for both writes.
+    ``<landing>/plays`` and ``<landing>/credits`` have one folder per batch.
+    Polls landed again replace their own rows; a poll with no play on its own
+    day adds nothing.
     """
-    unique = ingest.unique_polls(poll_docs).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        land_plays(unique, landing, tz, url_key)
-        land_credits(unique, landing, tz)
-    finally:
-        unique.unpersist()
+    land_plays(poll_docs, landing, tz, url_key)
+    land_credits(poll_docs, landing, tz)
 
 
 def read_landed_plays(spark: SparkSession, landing: str, typed: bool = True, tz: str = DEFAULT_TZ) -> DataFrame:
     """Landed plays: typed instants and dates, or the stored text (``typed=False``)."""
-    schema = INGESTED_PLAYS if typed else LANDED_PLAYS
-    return read_landing(spark, f"{landing}/plays", schema, tz=tz)
+    schema = f"{INGESTED_PLAYS}, {POLL_ID_DDL}" if typed else PLAY_FILES
+    return read_landing(spark, f"{landing}/plays", schema, tz=tz).drop("poll_id")
 
 
 def read_landed_credits(spark: SparkSession, landing: str) -> DataFrame:
     """Landed credits, each credit once per batch."""
-    return credits_per_batch(read_landing(spark, f"{landing}/credits", LANDED_CREDITS))
+    return read_landing(spark, f"{landing}/credits", LANDED_CREDITS)
 
 
 def ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every poll's same-day plays and return the landed play rows."""
     landing = f"{home_dir(spark, data_dir)}/landing"
-    land_plays(ingest.unique_polls(polls(spark, data_dir)), landing)
+    land_plays(polls(spark, data_dir), landing)
     return read_landed_plays(spark, landing)
 
 
 def ingest_poll_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the credits of every kept play and return them, once per batch."""
     landing = f"{home_dir(spark, data_dir)}/landing"
-    land_credits(ingest.unique_polls(polls(spark, data_dir)), landing)
+    land_credits(polls(spark, data_dir), landing)
     return read_landed_credits(spark, landing)
 
 

@@ -126,6 +126,11 @@ def weekly_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.weekly_discovery(plays_table(spark, data_dir))
 
 
+def related_artists(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each lead artist, the ``n`` artists most often heard on the same days by the same listeners."""
+    return analytics.related_artists(plays_table(spark, data_dir), n)
+
+
 def top_albums(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most played albums of each month, with lead artist and tracks played."""
     return analytics.top_albums(plays_table(spark, data_dir), n)
@@ -316,3 +321,19 @@ FROM (SELECT CAST(year(played_at_date) AS INTEGER) AS year, CAST(month(played_at
       GROUP BY ALL)
 QUALIFY rank <= 10
 """)
+
+RELATED_ARTISTS_SQL = with_plays("""
+, known AS (SELECT * FROM plays WHERE album_artist_id IS NOT NULL AND played_at_date IS NOT NULL),
+heard AS (SELECT DISTINCT listener_id, played_at_date, album_artist_id AS id FROM known),
+artists AS (SELECT album_artist_id AS id, min(album_artist_name) AS name,
+                   count(DISTINCT (listener_id, played_at_date)) AS days FROM known GROUP BY 1),
+shared AS (SELECT a.id, b.id AS other, count(*) AS shared_days
+           FROM heard AS a JOIN heard AS b USING (listener_id, played_at_date) WHERE a.id <> b.id GROUP BY 1, 2)
+SELECT s.id AS album_artist_id, a.name AS artist_name,
+       CAST(row_number() OVER (PARTITION BY s.id ORDER BY s.shared_days / (a.days + b.days - s.shared_days) DESC, s.other)
+            AS INTEGER) AS rank,
+       s.other AS related_artist_id, b.name AS related_artist_name, s.shared_days,
+       s.shared_days / (a.days + b.days - s.shared_days) AS similarity
+FROM shared AS s JOIN artists AS a ON a.id = s.id JOIN artists AS b ON b.id = s.other
+QUALIFY rank <= 10
+""")

@@ -208,7 +208,7 @@ DIM_ARTISTS_SQL = with_tracks(_DIM_ARTISTS)
 
 #: The fact: plays of a known track at a known time whose lead artist is credited
 #: somewhere, once for each lead artist that the play's album is listed under.
-FACT_TRACK_HISTORY_SQL = with_tracks("""
+FACT_SELECT_SQL = """
 , leads AS (SELECT album_id, list(DISTINCT coalesce(album_artist_id, '')) AS ids FROM tracks GROUP BY album_id)
 SELECT DISTINCT track_id, album_artist_id AS artist_id, nullif(lead, '') AS album_artist_id, album_id,
        strftime(played_at, '%Y%m%d') AS date_id, played_at, duration_ms, explicit,
@@ -218,7 +218,8 @@ WHERE track_id IS NOT NULL AND played_at IS NOT NULL
   AND EXISTS (FROM artists WHERE artists.artist_id = album_artist_id
               AND artists.track_id IN (SELECT track_id FROM tracks))
 ORDER BY played_at
-""")
+"""
+FACT_TRACK_HISTORY_SQL = with_tracks(FACT_SELECT_SQL)
 
 EXPLICIT_COUNTS_SQL = with_tracks("""
 SELECT count(*) FILTER (WHERE explicit AND track_name IS NOT NULL) AS explicit_named,

@@ -53,6 +53,9 @@ album_release_date DATE, total_tracks INT, album_url STRING, context_type STRING
 playlist_url STRING, listener_id BIGINT, batch_id STRING
 """
 
+#: What the landing's files hold beside each play.
+POLL_ID_DDL = "poll_id BIGINT"
+
 LANDED_CREDITS_DDL = "track_id STRING, artist_id STRING, artist_name STRING, batch_id STRING"
 
 #: The cleaned ``tracks`` table: one row per distinct landed row.

@@ -7,6 +7,7 @@ replaces it whole, so a rerun gives the same table, never a second copy.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,16 @@ def save_table(df: DataFrame, warehouse: str, name: str, partition_by: tuple[str
     return read_table(spark, warehouse, name, columns=df.columns)
 
 
+def table_exists(spark: SparkSession, warehouse: str, name: str) -> bool:
+    """Whether a table of that name has been saved whole."""
+    try:
+        return bool(spark.read.parquet(table_path(warehouse, name)).columns)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
 def read_table(spark: SparkSession, warehouse: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read a saved table, optionally in a given column order."""
     df = spark.read.parquet(table_path(warehouse, name))

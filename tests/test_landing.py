@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from playmart.schemas import LANDED_CREDITS
+from playmart.plans.feed import land_polls, read_landed_plays
+from playmart.schemas import LANDED_CREDITS, POLL
 from playmart.sources.landing import read_landing, write_landing
+from tests.fixtures import _item
 
 
 def _credits(spark, rows):
-    return spark.createDataFrame(rows, LANDED_CREDITS + ", listener_id BIGINT")
+    return spark.createDataFrame(rows, LANDED_CREDITS)
 
 
 def test_round_trip_keeps_awkward_text(spark, tmp_path):
     # Made-up names chosen to break naive CSV handling.
     names = ['Comma, Inc', 'Say "hi"', "Two\nlines", "  padded  ", "NA", "Ünïcödé ✓", None, "", "x" * 500]
-    rows = [(f"t{i}", f"a{i}", n, "b20241201_000000", 1) for i, n in enumerate(names)]
+    rows = [(f"t{i}", f"a{i}", n, "b20241201_000000") for i, n in enumerate(names)]
     path = str(tmp_path / "credits")
     write_landing(_credits(spark, rows), path)
     back = read_landing(spark, path, LANDED_CREDITS)
@@ -24,18 +27,27 @@ def test_round_trip_keeps_awkward_text(spark, tmp_path):
     assert got == sorted((f"t{i}", n) for i, n in enumerate(names))  # NULL and empty text stay apart
 
 
-def test_rewriting_a_batch_replaces_only_that_poll(spark, tmp_path):
-    path = str(tmp_path / "credits")
-    write_landing(_credits(spark, [("t1", "a1", "A", "b1", 1), ("t2", "a2", "B", "b1", 2)]), path)
-    write_landing(_credits(spark, [("t9", "a9", "Z", "b1", 1)]), path)
-    got = sorted((r["track_id"], r["batch_id"]) for r in read_landing(spark, path, LANDED_CREDITS).collect())
-    assert got == [("t2", "b1"), ("t9", "b1")]
+def _poll(poll_id, listener, *tracks):
+    at = dt.datetime(2024, 12, 1, 5, 30, tzinfo=dt.timezone.utc)
+    return (poll_id, listener, at, [_item(t, "2024-12-01T04:00:00Z", 50, None) for t in tracks])
+
+
+def test_landing_a_poll_again_replaces_only_its_rows(spark, tmp_path):
+    # Made-up polls of one second, two of them of one listener.
+    landing = str(tmp_path / "landing")
+    land_polls(spark.createDataFrame([_poll(1, 1, "t1"), _poll(2, 2, "t2"), _poll(3, 1, "t4")], POLL), landing)
+    land_polls(spark.createDataFrame([_poll(1, 1, "t3", "t2"), _poll(1, 1, "t3", "t2")], POLL), landing)
+    got = sorted((r["listener_id"], r["track_id"]) for r in read_landed_plays(spark, landing).collect())
+    assert got == [(1, "t2"), (1, "t3"), (1, "t4"), (2, "t2")]
+    assert os.listdir(f"{landing}/plays").count("batch_id=b20241201_053000") == 1
+    credits = read_landing(spark, f"{landing}/credits", LANDED_CREDITS)
+    assert credits.count() == credits.distinct().count() == 6
 
 
 def test_stray_files_are_ignored(spark, tmp_path):
     path = str(tmp_path / "credits")
-    write_landing(_credits(spark, [("t1", "a1", "A", "b1", 1)]), path)
-    folder = os.path.join(path, "batch_id=b1", "listener_id=1")
+    write_landing(_credits(spark, [("t1", "a1", "A", "b1")]), path)
+    folder = os.path.join(path, "batch_id=b1")
     with open(os.path.join(folder, "notes.txt"), "w") as fh:
         fh.write("not,a,landing,file\n")
     assert read_landing(spark, path, LANDED_CREDITS).count() == 1

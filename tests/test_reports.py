@@ -30,6 +30,7 @@ CASES = {
     "featured_artist_plays": (reports.featured_artist_plays, reports.FEATURED_ARTIST_PLAYS_SQL),
     "repeat_listens": (reports.repeat_listens, reports.REPEAT_LISTENS_SQL),
     "weekly_discovery": (reports.weekly_discovery, reports.WEEKLY_DISCOVERY_SQL),
+    "related_artists": (reports.related_artists, reports.RELATED_ARTISTS_SQL),
     "top_albums": (reports.top_albums, reports.TOP_ALBUMS_SQL),
 }
 
