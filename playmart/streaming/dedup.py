@@ -4,7 +4,7 @@ Consecutive polls return mostly the same plays, and polls can arrive late
 and out of order by any amount.  An event-time watermark would drop such
 late rows, so the seen rows are kept in a table instead: each micro-batch
 adds only its rows not stored yet, under ``<store>/local_date=<d>/epoch=<n>``.
-The check reads just the days the micro-batch touches (partition pruning),
+The check lists and reads just the folders of the days the micro-batch touches,
 so its cost follows the new data, not the history, and state never expires
 early.  A replayed micro-batch recomputes the same rows against the earlier
 epochs and overwrites its own epoch folders, so restarts add nothing twice.
@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from playmart.functions import local_date
 from playmart.operators.ingest import ingest_plays
@@ -39,6 +40,21 @@ def _stored(spark: SparkSession, store: str) -> DataFrame | None:
         raise
 
 
+def stored_days(batch: DataFrame, store: str, days: list[dt.date]) -> DataFrame | None:
+    """Rows like those of ``batch`` stored for the given local days; None if there are none.
+
+    Only the folders of these days are listed, and no file is opened for its schema.
+    """
+    folders = ",".join(d.isoformat() for d in days)
+    schema = StructType([*batch.schema, *StructType.fromDDL("local_date DATE, epoch BIGINT")])
+    try:
+        return batch.sparkSession.read.schema(schema).option("basePath", store).parquet(f"{store}/local_date={{{folders}}}")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+
+
 def add_new_rows(batch: DataFrame, epoch_id: int, store: str, tz: str = DEFAULT_TZ) -> list[dt.date]:
     """Store the rows of one micro-batch not stored by earlier epochs.
 
@@ -52,13 +68,10 @@ def add_new_rows(batch: DataFrame, epoch_id: int, store: str, tz: str = DEFAULT_
         days = [r[0] for r in rows.select("local_date").distinct().collect()]
         if not days:
             return []
-        earlier = _stored(batch.sparkSession, store)
+        earlier = stored_days(batch, store, days)
         fresh = rows
         if earlier is not None:
-            known = earlier.filter(
-                F.col("local_date").isin(days) & (F.col("epoch") < epoch_id)
-            ).select(*columns, "local_date")
-            fresh = rows.subtract(known)
+            fresh = rows.subtract(earlier.filter(F.col("epoch") < epoch_id).select(*columns, "local_date"))
         (
             fresh.withColumn("epoch", F.lit(epoch_id))
             .write.mode("overwrite")

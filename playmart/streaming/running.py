@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.operators.analytics import best_rows
 from playmart.session import DEFAULT_TZ
-from playmart.streaming.dedup import add_new_rows
+from playmart.streaming.dedup import add_new_rows, stored_days
 
 _PLAY_KEY = ["listener_id", "track_id", "played_at"]
 _CARRIED = ["duration_ms", "album_artist_id", "album_artist_name", "local_date"]
@@ -36,12 +36,10 @@ def _write_days(df: DataFrame, path: str) -> None:
 
 def update_counts(batch: DataFrame, epoch_id: int, root: str, tz: str = DEFAULT_TZ) -> None:
     """Fold one micro-batch of landed rows into the running counts."""
-    spark = batch.sparkSession
     days = add_new_rows(batch, epoch_id, f"{root}/seen", tz)
     if not days:
         return
-    seen = spark.read.parquet(f"{root}/seen").filter(F.col("local_date").isin(days))
-    plays = best_rows(seen, _PLAY_KEY, _CARRIED)
+    plays = best_rows(stored_days(batch, f"{root}/seen", days), _PLAY_KEY, _CARRIED)
     duration = F.sum(F.coalesce(F.col("duration_ms").cast("bigint"), F.lit(0))).cast("bigint")
     daily = plays.groupBy("listener_id", "local_date").agg(
         F.count(F.lit(1)).alias("plays"),

@@ -19,6 +19,7 @@ from playmart.streaming import (
     start_ingest,
     start_running_counts,
 )
+from playmart.streaming.dedup import add_new_rows, stored_days
 from tests.conftest import normalized
 from tests.fixtures import _item
 
@@ -91,6 +92,16 @@ def test_stream_dedup_equals_batch_with_late_polls(spark, tmp_path):
     assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
 
 
+def test_micro_batches_open_only_their_own_days(spark, tmp_path):
+    store = str(tmp_path / "store")
+    rows = landed_rows(_all_polls(spark))
+    days = add_new_rows(rows, 0, store)
+    assert sorted(d.isoformat() for d in days) == ["2024-12-01", "2024-12-15"]
+    read = stored_days(rows, store, [dt.date(2024, 12, 15), dt.date(2024, 12, 16)])
+    assert all("local_date=2024-12-15" in f for f in read.inputFiles()) and read.count() == 1
+    assert stored_days(rows, store, [dt.date(2024, 12, 16)]) is None
+
+
 def test_running_counts_equal_batch(spark, tmp_path):
     root = str(tmp_path / "counts")
     _replay(spark, tmp_path, lambda polls: start_running_counts(landed_rows(polls), root, str(tmp_path / "ck")))
