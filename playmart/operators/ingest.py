@@ -262,6 +262,12 @@ def poll_failures(polls: DataFrame) -> DataFrame:
     return missing.unionByName(bad_items)
 
 
+def passing_items(polls: DataFrame) -> DataFrame:
+    """The polls without the items that :func:`poll_failures` lists; failed responses are left out."""
+    passes = F.filter("items", lambda x: parse_instant(x["played_at"]).isNotNull() & x["track"]["id"].isNotNull())
+    return polls.filter(F.col("items").isNotNull()).withColumn("items", passes)
+
+
 def duplicate_deliveries(polls: DataFrame) -> DataFrame:
     """Poll responses delivered more than once, with their delivery count.
 

@@ -123,9 +123,11 @@ def poll_gap_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set failed responses and unlandable items aside in a quarantine table."""
-    failures = ingest.poll_failures(polls(spark, data_dir))
-    return save_table(failures, home_dir(spark, data_dir), "poll_failures")
+    """Set failed responses and unlandable items aside in a quarantine table; land the plays that pass."""
+    docs, home = polls(spark, data_dir), home_dir(spark, data_dir)
+    failures = save_table(ingest.poll_failures(docs), home, "poll_failures")
+    land_plays(ingest.passing_items(docs), f"{home}/validated")
+    return failures
 
 
 def duplicate_poll_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
