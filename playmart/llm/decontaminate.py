@@ -77,7 +77,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW) -
 
     def starts(rank: int) -> DataFrame:
         hits = index.join(rare.where(F.col("rank") == rank), "term")
-        return hits.select("doc_id", "phrase", "length", (F.col("at") - F.col("place")).alias("start")).where("start >= 0")
+        return hits.select("doc_id", "phrase", "length", (F.col("at") - F.col("place")).alias("start"))
 
     both = starts(1).join(starts(2), ["doc_id", "phrase", "start"], "left_semi")
     one_word = starts(1).where("length = 1")
