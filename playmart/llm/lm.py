@@ -36,9 +36,6 @@ from playmart.llm.common import saved
 
 GROUP_TOKENS = 1_000_000
 
-#: One group in so many provides the held-out occurrences for the weights.
-TUNING_SHARE = 8
-
 #: Context frequencies are put in buckets by powers of two.
 CONTEXT_BUCKETS = 48
 
@@ -234,10 +231,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     answers = count(groups)
     sums = answers.where("order = 1").select("part", "tokens", "types").distinct().agg(F.sum("tokens"), F.sum("types")).first()
     tokens, types = sums[0] or 0, sums[1] or 0
-    tuned = F.pmod(F.xxhash64("group_id"), F.lit(TUNING_SHARE)) == 0
-    if groups.where(tuned).isEmpty():
-        tuned = F.lit(True)
-    cells = _held_out_cells(_answered(groups.where(tuned), answers.where(tuned)), tokens)
+    cells = _held_out_cells(_answered(groups, answers), tokens)
     weights = learn_weights(cells, types)
     schema = _arrow(_SCORED)
 

@@ -61,3 +61,13 @@ def test_language_model_counts_and_order(docs):
         assert math.isclose(r["base_score"], base, rel_tol=1e-9)
     usual, turned = (r["score"] for r in sorted(lm.score_texts(docs([*texts, "a b c a b c", "c b a c b a"]), F.col("doc_id") < 80).collect(), key=lambda r: r["doc_id"])[-2:])
     assert usual > turned + 1
+
+
+def test_language_model_scores_do_not_depend_on_the_groups(docs, monkeypatch):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("abcdef" if i < 20 else "uvwxyz", weights=[32, 16, 8, 4, 2, 1], k=30)) for i in range(40)]
+    given = docs(texts)
+    whole = dict(lm.score_texts(given, F.col("doc_id") % 4 != 0).select("doc_id", "score").collect())
+    monkeypatch.setattr(lm, "GROUP_TOKENS", 20)
+    cut = dict(lm.score_texts(given, F.col("doc_id") % 4 != 0).select("doc_id", "score").collect())
+    assert all(math.isclose(whole[i], cut[i], rel_tol=1e-9) for i in range(40))
