@@ -2,9 +2,10 @@
 
 1. Every document word that also occurs in the benchmark is posted as
    (term, document, position) in a stored index.
-2. For each window of consecutive benchmark words, its two rarest terms are
-   looked up.  Their postings, shifted by the term's place in the item, say
-   where the item would start in a document; both must agree on it.
+2. For each window of consecutive benchmark words, its REPLACED + 2 rarest
+   terms are looked up.  Their postings, shifted by the term's place in the
+   item, say where the item would start in a document; two must agree on it,
+   as two are in place however the replaced words are chosen.
 3. There the item's other terms are intersected with the index.  A window
    with all its words in place is an exact match.  One with a few words
    replaced is a near match.
@@ -45,22 +46,27 @@ def token_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _rarest_terms(places: DataFrame, index: DataFrame, window: int) -> DataFrame:
-    """The two terms of every window that the documents use least, with their place in the phrase."""
+    """The terms of every window that the documents use least, with their place in the phrase.
+
+    A term that no document uses counts as replaced and needs no lookup.
+    """
     used = index.groupBy("term").agg(F.count("*").alias("used"))
     first = F.greatest(F.lit(0), F.col("place") - (window - 1))
     last = F.greatest(F.lit(0), F.least(F.col("place"), F.col("length") - window))
-    per_window = places.join(used, "term").withColumn("window", F.explode(F.sequence(first, last)))
+    per_window = places.join(used, "term", "left").withColumn("window", F.explode(F.sequence(first, last)))
     order = Window.partitionBy("phrase", "window").orderBy("used", "place")
-    ranked = per_window.withColumn("rank", F.row_number().over(order)).where("rank <= 2")
-    return saved(ranked.select("phrase", "length", "place", "term", "rank").distinct(), "rarest-terms")
+    ranked = per_window.withColumn("rank", F.row_number().over(order)).where((F.col("rank") <= REPLACED + 2) & F.col("used").isNotNull())
+    return saved(ranked.select("phrase", "length", "place", "term").distinct(), "rarest-terms")
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> tuple[DataFrame, DataFrame]:
     """Match windows of ``items`` (item_id, text) in ``docs`` (doc_id, text).
 
     An item shorter than ``window`` words is one window; one without words
-    matches nothing.  Returns the matched windows (doc_id, item_id, ``at``,
-    ``length`` and whether ``exact``), and every document's ``n_words``.
+    matches nothing.  A near match has at least two words in place and may
+    reach over an end of the document.  Returns the matched windows (doc_id,
+    item_id, ``at``, ``length`` and whether ``exact``), and every document's
+    ``n_words``.
     Items with equal words are matched once and reported under each id.
     """
     named = items.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0)
@@ -73,25 +79,24 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW) -
     end = docs.sparkSession.createDataFrame([(END,)], "term string")
     index = token_index(docs, saved(places.select("term").distinct().unionByName(end), "terms"))
 
-    rare = _rarest_terms(places, index, window)
-
-    def starts(rank: int) -> DataFrame:
-        hits = index.join(rare.where(F.col("rank") == rank), "term")
-        return hits.select("doc_id", "phrase", "length", (F.col("at") - F.col("place")).alias("start"))
-
-    both = starts(1).join(starts(2), ["doc_id", "phrase", "start"], "left_semi")
-    one_word = starts(1).where("length = 1")
-    aligned = saved(both.unionByName(one_word, allowMissingColumns=True).distinct(), "alignments")
+    needed = F.least(F.lit(window), F.col("length"))
+    start = (F.col("at") - F.col("place")).alias("start")
+    hits = index.join(_rarest_terms(places, index, window), "term").groupBy("doc_id", "phrase", "length", start).agg(F.count("*").alias("hits"))
+    aligned = saved(hits.where(F.col("hits") >= F.least(F.lit(2), needed)).drop("hits"), "alignments")
 
     wanted = aligned.join(places.drop("length"), "phrase").withColumn("at", F.col("start") + F.col("place"))
     some = index.join(if_small(saved(aligned.select("doc_id").distinct(), "matched-ids")), "doc_id", "left_semi")
-    ahead = Window.partitionBy("doc_id", "phrase", "start").orderBy("place").rangeBetween(0, window - 1)
-    needed = F.least(F.lit(window), F.col("length"))
+    in_place = Window.partitionBy("doc_id", "phrase", "start").orderBy("place")
+    # Each word in place stands for the windows in which it is the first such word, after 0 to REPLACED others.
+    present = F.array(*(F.count("*").over(in_place.rangeBetween(0, window - 1 - n)) for n in range(min(window, REPLACED + 1))))
     found = (
         some.join(wanted, ["doc_id", "at", "term"])
-        .withColumn("present", F.count("*").over(ahead))
-        .where((F.col("present") >= F.greatest(F.lit(1), needed - REPLACED)) & (F.col("place") + needed <= F.col("length")))
-        .select("doc_id", "phrase", "at", needed.alias("length"), (F.col("present") == needed).alias("exact"))
+        .withColumn("since", F.col("place") - F.coalesce(F.lag("place").over(in_place), F.lit(-1)))
+        .withColumn("counts", present)
+        .select("*", F.posexplode("counts").alias("skipped", "present"))
+        .where((F.col("skipped") < F.col("since")) & (F.col("place") - F.col("skipped") + needed <= F.col("length")))
+        .where(F.col("present") >= F.greatest(F.least(F.lit(2), needed), needed - REPLACED))
+        .select("doc_id", "phrase", (F.col("at") - F.col("skipped")).alias("at"), needed.alias("length"), (F.col("present") == needed).alias("exact"))
     )
     matches = found.join(named.select("phrase", "item_id"), "phrase").drop("phrase")
     return saved(matches, "matches"), index.where(F.col("term") == END).select("doc_id", F.col("at").alias("n_words"))
