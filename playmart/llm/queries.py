@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import decontaminate, language, lm, minhash, packing, pii, quality, secrets, vectors, warc
+from playmart.llm import (
+    centroids, decontaminate, importance, language, lm, minhash, packing, pii, quality, secrets, urls, vectors, warc,
+)
 from playmart.llm.common import spans_text, table
 from playmart.session import work_dir
 
@@ -20,6 +22,11 @@ from playmart.session import work_dir
 #: Documents that score less are taken for bad ones.
 QUALITY_THRESHOLD = 0.3
 
+#: Which sites and sections of them to take pages from.
+SITE_RULES = (
+    ("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"),
+)
+
 
 def tokenizer_file() -> str:
     """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -114,3 +121,18 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with equal labels and nearly equal directions."""
     return vectors.near_vectors(table(spark, data_dir, "embeddings"))
+
+
+def allowed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on every page's address: host and path rules first, then patterns for junk pages."""
+    return urls.judge_urls(table(spark, data_dir, "pages"), SITE_RULES)
+
+
+def drawn_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every document by likeness to the benchmark, and the rank of those drawn."""
+    return importance.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest of 16 centroids for every embedding."""
+    return centroids.cluster_vectors(table(spark, data_dir, "embeddings"))
