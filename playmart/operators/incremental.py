@@ -13,6 +13,7 @@ Layout under ``store``:
 ``rows``      the table, Parquet partitioned by ``played_at_date``, plus the
               landed text columns ``landed_played_at`` and
               ``landed_release_date``.
+``pending``   days with rows that tables derived from this one may lack.
 ``batches``   the ledger: one row per merged ``batch_id`` and ``listener_id``,
               that is, per poll.  Polls of one batch can land at different times.
 
@@ -24,13 +25,14 @@ anything twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.clean import LANDED_KEY, TRACK_COLUMNS, distinct_landed, to_tracks, typed_columns
 from playmart.schemas import TRACKS
-from playmart.session import work_dir
+from playmart.sources.tables import read_or_none, stage
 
 #: What tells polls apart in the landing.
 POLL_KEY = ("batch_id", "listener_id")
@@ -39,18 +41,9 @@ POLL_KEY = ("batch_id", "listener_id")
 _LANDED_TEXT = {"played_at": "landed_played_at", "album_release_date": "landed_release_date"}
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def read_tracks(spark: SparkSession, store: str) -> DataFrame:
     """The current ``tracks`` table, in its declared columns."""
-    rows = _read(spark, f"{store}/rows")
+    rows = read_or_none(spark, f"{store}/rows")
     if rows is None:
         return spark.createDataFrame([], TRACKS)
     return rows.select(*TRACK_COLUMNS)
@@ -65,46 +58,64 @@ def _with_landed_text(incoming: DataFrame) -> DataFrame:
     return incoming.select(*typed_columns(), *[F.col(c).alias(text) for c, text in _LANDED_TEXT.items()])
 
 
-def _staged(df: DataFrame, purpose: str) -> DataFrame:
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def rebuild_tracks(landed: DataFrame, store: str) -> DataFrame:
     """Replace the table with all of ``landed`` and return it; later batches can be merged into it."""
-    _append(_staged(_with_landed_text(distinct_landed(landed)), "tracks"), store, "overwrite")
+    _append(stage(_with_landed_text(distinct_landed(landed)), "tracks"), store, "overwrite")
     landed.select(*POLL_KEY).distinct().write.mode("overwrite").parquet(f"{store}/batches")
     return read_tracks(landed.sparkSession, store)
 
 
-def merge_new_batches(landed: DataFrame, store: str) -> int:
-    """Merge the polls of ``landed`` not merged yet; return how many there were.
+def on_days(days: list[dt.date | None], column: str = "played_at_date") -> Column:
+    """Whether a row falls on one of the ``days``; None stands for an unknown day."""
+    known = F.col(column).isin([d for d in days if d is not None])
+    return known | F.col(column).isNull() if None in days else known
 
-    Only polls missing from the ledger are merged.  Their distinct landed
-    rows are compared with the stored rows of the days they touch (partition
-    pruning limits the read to those days) and only unseen rows are appended.
+
+def distinct_days(rows: DataFrame, column: str = "played_at_date") -> list[dt.date | None]:
+    """The days that ``rows`` fall on: no more than the calendar holds."""
+    return [r[0] for r in rows.select(column).distinct().collect()]
+
+
+def merge_rows(landed: DataFrame, store: str) -> None:
+    """Add the ``landed`` rows that the table does not hold yet.
+
+    They are compared with the stored rows of the days they fall on only.
+    These days are noted first, for the tables that are derived from this one;
+    see :func:`pending_days`.
     """
     spark = landed.sparkSession
-    ledger = _read(spark, f"{store}/batches")
-    fresh = landed if ledger is None else landed.join(ledger, list(POLL_KEY), "left_anti")
-    polls = _staged(fresh.select(*POLL_KEY).distinct(), "new-polls")
-    merged = polls.count()
-    if not merged:
-        return 0
-    incoming = _staged(distinct_landed(fresh), "new-rows")
-    stored = _read(spark, f"{store}/rows")
+    incoming = stage(distinct_landed(landed), "new-rows")
+    stored = read_or_none(spark, f"{store}/rows")
     if stored is not None:
-        # Days the new rows fall on: bounded by the calendar.
-        days = [r[0] for r in to_tracks(incoming).select("played_at_date").distinct().collect()]
-        known = [d for d in days if d is not None]
-        touched = F.col("played_at_date").isin(known)
-        if len(known) < len(days):
-            touched = touched | F.col("played_at_date").isNull()
-        previous = stored.filter(touched).select(
+        previous = stored.filter(on_days(distinct_days(to_tracks(incoming)))).select(
             *[F.col(_LANDED_TEXT.get(c, c)).alias(c) for c in LANDED_KEY]
         )
-        incoming = _staged(incoming.subtract(previous), "unseen-rows")
+        incoming = stage(incoming.subtract(previous), "unseen-rows")
+    to_tracks(incoming).select("played_at_date").distinct().write.mode("append").parquet(f"{store}/pending")
     _append(_with_landed_text(incoming), store)
-    polls.write.mode("append").parquet(f"{store}/batches")
+
+
+def pending_days(spark: SparkSession, store: str) -> list[dt.date | None]:
+    """Days with rows merged since :func:`settle`, also by a run that was stopped."""
+    noted = read_or_none(spark, f"{store}/pending")
+    return [] if noted is None else distinct_days(noted)
+
+
+def settle(spark: SparkSession, store: str) -> None:
+    """Forget the pending days: every derived table holds their rows now."""
+    spark.createDataFrame([], "played_at_date DATE").write.mode("overwrite").parquet(f"{store}/pending")
+
+
+def merge_new_batches(landed: DataFrame, store: str) -> int:
+    """Merge the polls of ``landed`` not merged yet; return how many there were.
+
+    Only polls missing from the ledger are merged.
+    """
+    ledger = read_or_none(landed.sparkSession, f"{store}/batches")
+    fresh = landed if ledger is None else landed.join(ledger, list(POLL_KEY), "left_anti")
+    polls = stage(fresh.select(*POLL_KEY).distinct(), "new-polls")
+    merged = polls.count()
+    if merged:
+        merge_rows(fresh, store)
+        polls.write.mode("append").parquet(f"{store}/batches")
     return merged

@@ -147,7 +147,7 @@ def kept_credits(polls: DataFrame, tz: str = DEFAULT_TZ, same_day_only: bool = T
         if same_day_only else played_at.isNotNull()
     )
     credits = items.filter(keep).select(
-        batch_id("polled_at").alias("batch_id"),
+        batch_id("polled_at").alias("batch_id"), "poll_id",
         F.col("item.track_id").alias("track_id"),
         F.explode("item.artists").alias("artist"),
     )
@@ -155,7 +155,7 @@ def kept_credits(polls: DataFrame, tz: str = DEFAULT_TZ, same_day_only: bool = T
         "track_id",
         F.col("artist.id").alias("artist_id"),
         F.col("artist.name").alias("artist_name"),
-        "batch_id",
+        "batch_id", "poll_id",
     )
 
 

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.operators.analytics import plays
 from playmart.operators.clean import clean_artists, clean_tracks
 from playmart.session import configure
-from playmart.sources.tables import read_input
+from playmart.sources.polls import read_polls
+from playmart.sources.tables import input_path, read_input
 
 
 def landed_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def landed_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(configure(spark), data_dir, "polls")
+    return read_polls(configure(spark), input_path(data_dir, "polls"))
 
 
 def tracks_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +36,6 @@ def artists_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_artists(landed_credits(spark, data_dir))
 
 
-def plays_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``plays``: one row per real play, the input of every report."""
-    return plays(tracks_table(spark, data_dir))
-
-
 _WALL_CLOCK = (
     r"TRY_CAST(NULLIF(regexp_extract(played_at, "
     r"'^(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$', 1), '') AS TIMESTAMP)"

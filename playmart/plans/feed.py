@@ -15,20 +15,30 @@ from playmart.operators import ingest
 from playmart.operators.clean import clean_artists, clean_tracks
 from playmart.plans.common import polls
 from playmart.plans.warehouse import load_warehouse, row_counts
-from playmart.schemas import INGESTED_PLAYS, LANDED_CREDITS, LANDED_PLAYS, POLL_ID_DDL
+from playmart.schemas import INGESTED_PLAYS, LANDED_CREDITS, LANDED_PLAYS, POLL_ID_DDL, column_names
 from playmart.session import DEFAULT_TZ, URL_KEY, home_dir
-from playmart.sources.landing import add_to_landing, merge_into_landing, read_landing
+from playmart.sources.landing import add_to_landing, read_landing
 from playmart.sources.tables import save_table
 
-#: Columns of the landed play files.
+#: Columns of the landed files.
 PLAY_FILES = f"{LANDED_PLAYS}, {POLL_ID_DDL}"
+CREDIT_FILES = f"{LANDED_CREDITS}, {POLL_ID_DDL}"
+
+
+def landing_dir(spark: SparkSession, data_dir: str) -> str:
+    """The one landing that every job over a data set adds to."""
+    return f"{home_dir(spark, data_dir)}/landing"
+
+
+def _of_polls(poll_docs: DataFrame) -> DataFrame:
+    """The batch that each poll lands in."""
+    return poll_docs.select(batch_id("polled_at").alias("batch_id"), "poll_id")
 
 
 def land_plays(poll_docs: DataFrame, landing: str, tz: str = DEFAULT_TZ, url_key: str = URL_KEY) -> None:
     """Land the same-day plays of poll documents under ``<landing>/plays``."""
     rows = as_landed(ingest.kept_items(poll_docs, tz, url_key), tz)
-    polls_landed = poll_docs.select(batch_id("polled_at").alias("batch_id"), "poll_id")
-    add_to_landing(rows, polls_landed, f"{landing}/plays", PLAY_FILES, key=["poll_id", "item_pos"])
+    add_to_landing(rows, _of_polls(poll_docs), f"{landing}/plays", PLAY_FILES, key=["poll_id", "item_pos"])
 
 
 def as_landed(plays: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -40,8 +50,9 @@ def as_landed(plays: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
 
 def land_credits(poll_docs: DataFrame, landing: str, tz: str = DEFAULT_TZ) -> None:
-    """Land the credits of the kept plays under ``<landing>/credits``, once per batch."""
-    merge_into_landing(ingest.kept_credits(poll_docs, tz), f"{landing}/credits", LANDED_CREDITS)
+    """Land the credits of the kept plays under ``<landing>/credits``, once per poll."""
+    rows = ingest.kept_credits(poll_docs, tz)
+    add_to_landing(rows, _of_polls(poll_docs), f"{landing}/credits", CREDIT_FILES, key=["poll_id", "track_id", "artist_id", "artist_name"])
 
 
 def land_polls(poll_docs: DataFrame, landing: str, tz: str = DEFAULT_TZ, url_key: str = URL_KEY) -> None:
@@ -55,39 +66,50 @@ def land_polls(poll_docs: DataFrame, landing: str, tz: str = DEFAULT_TZ, url_key
     land_credits(poll_docs, landing, tz)
 
 
-def read_landed_plays(spark: SparkSession, landing: str, typed: bool = True, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Landed plays: typed instants and dates, or the stored text (``typed=False``)."""
-    schema = f"{INGESTED_PLAYS}, {POLL_ID_DDL}" if typed else PLAY_FILES
-    return read_landing(spark, f"{landing}/plays", schema, tz=tz).drop("poll_id")
+def _landed_by(rows: DataFrame, poll_docs: DataFrame | None) -> DataFrame:
+    """Of landed ``rows``, those that these polls landed; all if ``poll_docs`` is None."""
+    if poll_docs is not None:
+        rows = rows.join(_of_polls(poll_docs), ["batch_id", "poll_id"], "left_semi")
+    return rows
+
+
+def read_landed_plays(
+    spark: SparkSession, landing: str, typed: bool = True, tz: str = DEFAULT_TZ, poll_docs: DataFrame | None = None
+) -> DataFrame:
+    """Landed plays, of all polls or of some: typed instants and dates, or the stored text (``typed=False``)."""
+    schema = INGESTED_PLAYS if typed else LANDED_PLAYS
+    rows = read_landing(spark, f"{landing}/plays", f"{schema}, {POLL_ID_DDL}", tz=tz)
+    return _landed_by(rows, poll_docs).select(*column_names(schema))
 
 
-def read_landed_credits(spark: SparkSession, landing: str) -> DataFrame:
-    """Landed credits, each credit once per batch."""
-    return read_landing(spark, f"{landing}/credits", LANDED_CREDITS)
+def read_landed_credits(spark: SparkSession, landing: str, poll_docs: DataFrame | None = None) -> DataFrame:
+    """Landed credits of all polls or of some, each credit once per batch."""
+    rows = read_landing(spark, f"{landing}/credits", CREDIT_FILES)
+    return _landed_by(rows, poll_docs).select(*column_names(LANDED_CREDITS)).distinct()
 
 
 def ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every poll's same-day plays and return the landed play rows."""
-    landing = f"{home_dir(spark, data_dir)}/landing"
-    land_plays(polls(spark, data_dir), landing)
-    return read_landed_plays(spark, landing)
+    """Add every poll's same-day plays to the landing and return these plays."""
+    landing, docs = landing_dir(spark, data_dir), polls(spark, data_dir)
+    land_plays(docs, landing)
+    return read_landed_plays(spark, landing, poll_docs=docs)
 
 
 def ingest_poll_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the credits of every kept play and return them, once per batch."""
-    landing = f"{home_dir(spark, data_dir)}/landing"
-    land_credits(polls(spark, data_dir), landing)
-    return read_landed_credits(spark, landing)
+    """Add the credits of every kept play to the landing and return them, once per batch."""
+    landing, docs = landing_dir(spark, data_dir), polls(spark, data_dir)
+    land_credits(docs, landing)
+    return read_landed_credits(spark, landing, docs)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land poll documents, then merge, clean and save the whole warehouse; report row counts."""
-    root = home_dir(spark, data_dir)
-    land_polls(polls(spark, data_dir), f"{root}/landing")
+    """Land poll documents, then merge, clean and save the warehouse of their plays; report row counts."""
+    landing, docs = landing_dir(spark, data_dir), polls(spark, data_dir)
+    land_polls(docs, landing)
     tables = load_warehouse(
-        clean_tracks(read_landed_plays(spark, f"{root}/landing", typed=False)),
-        clean_artists(read_landed_credits(spark, f"{root}/landing")),
-        f"{root}/polled",
+        clean_tracks(read_landed_plays(spark, landing, typed=False, poll_docs=docs)),
+        clean_artists(read_landed_credits(spark, landing, docs)),
+        f"{home_dir(spark, data_dir)}/polled",
     )
     return row_counts(tables)
 
@@ -124,9 +146,9 @@ def poll_gap_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set failed responses and unlandable items aside in a quarantine table; land the plays that pass."""
-    docs, home = polls(spark, data_dir), home_dir(spark, data_dir)
-    failures = save_table(ingest.poll_failures(docs), home, "poll_failures")
-    land_plays(ingest.passing_items(docs), f"{home}/validated")
+    docs = polls(spark, data_dir)
+    failures = save_table(ingest.poll_failures(docs), home_dir(spark, data_dir), "poll_failures")
+    land_polls(ingest.passing_items(docs), landing_dir(spark, data_dir))
     return failures
 
 

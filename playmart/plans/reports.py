@@ -1,7 +1,7 @@
 """Listening reports over the landed history, as runnable jobs.
 
-Each job reads ``landed_plays`` from a data folder, cleans it, reduces it to
-``plays`` and aggregates.  The ``*_SQL`` constants state each result for
+Each job aggregates ``plays``, which is kept up to date with ``landed_plays``
+(see :mod:`playmart.plans.history`).  The ``*_SQL`` constants state each result for
 DuckDB over the same input tables; the tests compare the two.
 """
 
@@ -14,11 +14,11 @@ from playmart.plans.common import (
     ARTISTS_SQL,
     PLAYS_SQL,
     artists_table,
-    plays_table,
     tracks_table,
     with_plays,
     with_tracks,
 )
+from playmart.plans.history import plays_table
 
 
 def plays(spark: SparkSession, data_dir: str) -> DataFrame:

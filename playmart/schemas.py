@@ -53,7 +53,7 @@ album_release_date DATE, total_tracks INT, album_url STRING, context_type STRING
 playlist_url STRING, listener_id BIGINT, batch_id STRING
 """
 
-#: What the landing's files hold beside each play.
+#: What the landing's files hold beside each play and credit.
 POLL_ID_DDL = "poll_id BIGINT"
 
 LANDED_CREDITS_DDL = "track_id STRING, artist_id STRING, artist_name STRING, batch_id STRING"
@@ -67,6 +67,13 @@ album_name STRING, album_release_date DATE, total_tracks INT, album_url STRING,
 context_type STRING, playlist_url STRING, played_at_date DATE, listener_id BIGINT
 """
 
+#: One row per real play.
+PLAYS_DDL = """
+listener_id BIGINT, track_id STRING, played_at TIMESTAMP_NTZ, played_at_date DATE,
+track_name STRING, album_artist_id STRING, album_artist_name STRING, album_id STRING,
+album_release_date DATE, duration_ms INT, explicit BOOLEAN, popularity INT, context_type STRING
+"""
+
 #: The cleaned ``artists`` bridge table.
 ARTISTS_DDL = "track_id STRING, artist_id STRING, artist_name STRING"
 
@@ -84,6 +91,23 @@ played_at TIMESTAMP_NTZ, date DATE, date_id STRING, day INT, month INT, year INT
 week INT, quarter INT, day_of_week STRING, is_weekend STRING
 """
 
+DIM_TRACKS_DDL = """
+track_id STRING, track_name STRING, track_url STRING, context_type STRING, playlist_url STRING, played_at TIMESTAMP_NTZ
+"""
+
+DIM_ALBUM_DDL = """
+album_id STRING, album_name STRING, album_artist_id STRING, album_artist_name STRING,
+album_release_date DATE, album_url STRING
+"""
+
+DIM_ARTISTS_DDL = "artist_id STRING, artist_name STRING, artist_url STRING"
+
+FACT_DDL = """
+track_id STRING, artist_id STRING, album_artist_id STRING, album_id STRING, date_id STRING,
+played_at TIMESTAMP_NTZ, duration_ms INT, explicit BOOLEAN, popularity INT, track_number INT,
+total_tracks INT, listener_id BIGINT
+"""
+
 
 def compact(ddl: str) -> str:
     """One-line form of a DDL column list, accepted by every Spark reader."""
@@ -95,10 +119,15 @@ LANDED_PLAYS = compact(LANDED_PLAYS_DDL)
 INGESTED_PLAYS = compact(INGESTED_PLAYS_DDL)
 LANDED_CREDITS = compact(LANDED_CREDITS_DDL)
 TRACKS = compact(TRACKS_DDL)
+PLAYS = compact(PLAYS_DDL)
 ARTISTS = compact(ARTISTS_DDL)
 TRACK_URLS = compact(TRACK_URLS_DDL)
 CATALOGUE = compact(CATALOGUE_DDL)
 DIM_DATE = compact(DIM_DATE_DDL)
+DIM_TRACKS = compact(DIM_TRACKS_DDL)
+DIM_ALBUM = compact(DIM_ALBUM_DDL)
+DIM_ARTISTS = compact(DIM_ARTISTS_DDL)
+FACT = compact(FACT_DDL)
 
 
 def column_names(ddl: str) -> list[str]:

@@ -35,9 +35,44 @@ def union_batches(batches: list[DataFrame]) -> DataFrame:
     return out
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where input table ``name`` lies in ``data_dir``."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read input table ``name`` from ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(input_path(data_dir, name))
+
+
+def replace_days(df: DataFrame, path: str, day: str, order: str) -> None:
+    """Replace the days that ``df`` holds in a table partitioned by ``day``; others are left alone.
+
+    Rows are cut into ranges of day and ``order``, so a large day becomes
+    several files, each with its own range.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (
+        df.repartitionByRange(tasks, day, order).sortWithinPartitions(day, order)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
+    )
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and return what is stored there."""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read Parquet files, or return None if there are none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def table_path(warehouse: str, name: str) -> str:
@@ -51,25 +86,12 @@ def save_table(df: DataFrame, warehouse: str, name: str, partition_by: tuple[str
     earlier table as it was.  The returned DataFrame reads the written files,
     which also cuts the lineage of whatever computed ``df``.
     """
-    spark = df.sparkSession
-    staged = work_dir(spark, f"staged-{name}")
-    df.write.parquet(staged)
-    writer = spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = stage(df, f"staged-{name}").write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     path = table_path(warehouse, name)
     writer.parquet(path)
-    return read_table(spark, warehouse, name, columns=df.columns)
-
-
-def table_exists(spark: SparkSession, warehouse: str, name: str) -> bool:
-    """Whether a table of that name has been saved whole."""
-    try:
-        return bool(spark.read.parquet(table_path(warehouse, name)).columns)
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
+    return read_table(df.sparkSession, warehouse, name, columns=df.columns)
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str, columns: list[str] | None = None) -> DataFrame:

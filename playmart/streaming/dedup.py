@@ -24,6 +24,7 @@ from playmart.functions import local_date
 from playmart.operators.ingest import ingest_plays
 from playmart.schemas import INGESTED_PLAYS, column_names
 from playmart.session import DEFAULT_TZ, URL_KEY
+from playmart.sources.tables import read_or_none
 
 
 def landed_rows(polls: DataFrame, tz: str = DEFAULT_TZ, url_key: str = URL_KEY) -> DataFrame:
@@ -31,15 +32,6 @@ def landed_rows(polls: DataFrame, tz: str = DEFAULT_TZ, url_key: str = URL_KEY)
     return ingest_plays(polls, tz, url_key, dedup_polls=False).drop("batch_id")
 
 
-def _stored(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(store)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def stored_days(batch: DataFrame, store: str, days: list[dt.date]) -> DataFrame | None:
     """Rows like those of ``batch`` stored for the given local days; None if there are none.
 
@@ -87,7 +79,7 @@ def add_new_rows(batch: DataFrame, epoch_id: int, store: str, tz: str = DEFAULT_
 def read_distinct_rows(spark: SparkSession, store: str) -> DataFrame:
     """Every distinct landed row stored so far (the landed columns without ``batch_id``)."""
     columns = [c for c in column_names(INGESTED_PLAYS) if c != "batch_id"]
-    stored = _stored(spark, store)
+    stored = read_or_none(spark, store)
     if stored is None:
         return spark.createDataFrame([], INGESTED_PLAYS).select(*columns)
     return stored.select(*columns)

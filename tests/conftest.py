@@ -52,6 +52,7 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
+            path += "/*.parquet" if os.path.isdir(path) else ""
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from playmart.plans.feed import land_polls, read_landed_plays
+from playmart.plans.feed import land_polls, read_landed_credits, read_landed_plays
 from playmart.schemas import LANDED_CREDITS, POLL
 from playmart.sources.landing import read_landing, write_landing
 from tests.fixtures import _item
@@ -40,8 +40,8 @@ def test_landing_a_poll_again_replaces_only_its_rows(spark, tmp_path):
     got = sorted((r["listener_id"], r["track_id"]) for r in read_landed_plays(spark, landing).collect())
     assert got == [(1, "t2"), (1, "t3"), (1, "t4"), (2, "t2")]
     assert os.listdir(f"{landing}/plays").count("batch_id=b20241201_053000") == 1
-    credits = read_landing(spark, f"{landing}/credits", LANDED_CREDITS)
-    assert credits.count() == credits.distinct().count() == 6
+    credits = read_landed_credits(spark, landing)
+    assert credits.select("track_id").distinct().count() == 3 and credits.count() == credits.distinct().count()
 
 
 def test_stray_files_are_ignored(spark, tmp_path):
