@@ -3,9 +3,7 @@
 from playmart.functions.text import first, track_id_from_url, url_of
 from playmart.functions.time import (
     batch_id,
-    cut_fraction,
     date_key,
-    date_prefix,
     day_name,
     iso_week,
     iso_weekday,
@@ -23,7 +21,7 @@ from playmart.functions.time import (
 )
 
 __all__ = [
-    "batch_id", "cut_fraction", "date_key", "date_prefix", "day_name", "first",
+    "batch_id", "date_key", "day_name", "first",
     "iso_week", "iso_weekday", "local_date", "local_text", "local_wall_clock", "parse_instant",
     "parse_iso_date", "parse_partial_date", "strip_offset", "to_local",
     "track_id_from_url", "url_of", "utc_stamp", "week_start", "weekend_flag",

@@ -99,16 +99,6 @@ def strip_offset(text: Column | str) -> Column:
     return F.regexp_replace(_col(text), r"(Z|[+-]\d{2}:?\d{2})$", "")
 
 
-def cut_fraction(text: Column | str) -> Column:
-    """Cut a timestamp text to whole seconds; never rounds."""
-    return F.substring_index(_col(text), ".", 1)
-
-
-def date_prefix(text: Column | str) -> Column:
-    """The text before the first space: the date part of a landed timestamp."""
-    return F.substring_index(_col(text), " ", 1)
-
-
 def local_wall_clock(text: Column | str) -> Column:
     """Landed local text to TIMESTAMP_NTZ: offset dropped, fraction cut.
 

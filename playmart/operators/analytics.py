@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import day_name, iso_week, iso_weekday, week_start, weekend_flag
+from playmart.operators.schedule import batch_time
 
 PLAY_KEY = ["listener_id", "track_id", "played_at"]
 #: Columns of ``plays``, in order.
@@ -292,7 +293,9 @@ SKETCH_BITS = 14
 
 
 def _distinct_estimate(column: str, bits: int) -> Column:
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, bits)), F.lit(0))
+    # A sketch of text leaves out empty text, so it gets the hash.
+    known = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(known, bits)), F.lit(0))
 
 
 def approx_listening_kpis(plays_df: DataFrame, bits: int = SKETCH_BITS, accuracy: int = 1000) -> DataFrame:
@@ -509,6 +512,63 @@ def related_artists(plays_df: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def recommend_tracks(plays_df: DataFrame, n: int = 10) -> DataFrame:
+    """For each listener, up to ``n`` unheard tracks by artists related to their favourites.
+
+    Tracks that more favourites lead to come first, then those played more,
+    then the smaller id.  A listener who knows k tracks of an artist needs no
+    more than the artist's first n + k, so a popular artist's long list of
+    tracks is not copied to every listener.
+    """
+    known = plays_df.filter(F.col("track_id").isNotNull())
+    tracks = known.groupBy("track_id").agg(
+        F.min("album_artist_id").alias("album_artist_id"), F.min("track_name").alias("track_name"),
+        F.count(F.lit(1)).alias("play_count"),
+    ).filter(F.col("album_artist_id").isNotNull())
+    order = Window.partitionBy("album_artist_id").orderBy(F.desc("play_count"), "track_id")
+    tracks = tracks.withColumn("place", F.row_number().over(order))
+
+    favourites = top_artists_per_listener(plays_df).select("listener_id", "album_artist_id")
+    related = related_artists(plays_df).select("album_artist_id", "related_artist_id")
+    suggested = favourites.join(related, "album_artist_id").groupBy(
+        "listener_id", F.col("related_artist_id").alias("album_artist_id")
+    ).agg(F.count(F.lit(1)).alias("suggested_by"))
+    heard = known.select("listener_id", "track_id").distinct()
+    heard_of = heard.join(tracks, "track_id").groupBy("listener_id", "album_artist_id").agg(F.count(F.lit(1)).alias("heard"))
+
+    wanted = suggested.join(heard_of, ["listener_id", "album_artist_id"], "left")
+    candidates = wanted.join(tracks, "album_artist_id").filter(F.col("place") <= n + F.coalesce("heard", F.lit(0)))
+    unheard = candidates.join(heard, ["listener_id", "track_id"], "left_anti")
+    best = Window.partitionBy("listener_id").orderBy(F.desc("suggested_by"), F.desc("play_count"), "track_id")
+    return unheard.withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= n).select(
+        "listener_id", "rank", "track_id", "track_name", "album_artist_id", "suggested_by", "play_count"
+    )
+
+
+def track_versions(landed: DataFrame) -> DataFrame:
+    """Dated versions of what was reported about each track.
+
+    A batch's facts about a track are those of its row with the highest
+    popularity, then the smallest other values.  A version lasts as long as
+    the facts of successive batches agree.  Each track has one row per batch
+    here at most, however often it was played.
+    """
+    facts = ["popularity", "track_name", "album_artist_id", "album_artist_name"]
+    ranked = F.struct(*[
+        part for c in facts for part in (F.col(c).isNull(), (-F.col(c) if c == "popularity" else F.col(c)).alias(c))
+    ])
+    reported = landed.select("track_id", batch_time(F.col("batch_id")).alias("valid_from"), ranked.alias("facts")).filter(
+        F.col("track_id").isNotNull() & F.col("valid_from").isNotNull()
+    ).groupBy("track_id", "valid_from").agg(F.min("facts").alias("facts"))
+    in_time = Window.partitionBy("track_id").orderBy("valid_from")
+    changes = reported.withColumn("before", F.lag("facts").over(in_time)).filter(~F.col("facts").eqNullSafe(F.col("before")))
+    return changes.select(
+        "track_id", F.row_number().over(in_time).cast("int").alias("version"), "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"), *[f"facts.{c}" for c in facts[1:]],
+        (-F.col("facts.popularity")).alias("popularity"),
+    )
+
+
 def current_values(tracks: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Per ``key``, the latest known value of each column, so that a renamed artist has one name.
 

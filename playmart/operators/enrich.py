@@ -63,7 +63,7 @@ class TrackClient(Protocol):
 
 def _record(track_id: str, found: dict[str, Any] | None) -> dict[str, Any]:
     if found is None:
-        return {"id": track_id, "name": None, "album": None}
+        return {"id": track_id, "name": None, "album": None, "answered": False}
     album = found.get("album")
     if album is not None:
         images = album.get("images")
@@ -75,7 +75,7 @@ def _record(track_id: str, found: dict[str, Any] | None) -> dict[str, Any]:
                 for i in images
             ],
         }
-    return {"id": track_id, "name": found.get("name"), "album": album}
+    return {"id": track_id, "name": found.get("name"), "album": album, "answered": True}
 
 
 def lookup_partition(make_client: Callable[[], TrackClient]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -93,7 +93,7 @@ def lookup_partition(make_client: Callable[[], TrackClient]) -> Callable[[Iterat
                 except Exception:
                     found = None
                 rows.append(_record(track_id, found))
-            yield pd.DataFrame(rows, columns=["id", "name", "album"])
+            yield pd.DataFrame(rows, columns=["id", "name", "album", "answered"])
 
     return lookup
 
@@ -119,6 +119,8 @@ def fetch_catalogue(
 ) -> DataFrame:
     """Look up every distinct listed id once, in parallel; one row per id.
 
+    ``answered`` tells a track without a name or album from a failed lookup.
+
     ``partitions`` sets how many lookup tasks (and so concurrent clients)
     run; by default the shuffle that removes repeated ids decides.
     """
@@ -126,4 +128,4 @@ def fetch_catalogue(
     if partitions:
         ids = ids.repartition(partitions, "id")
     _ship_by_value(lookup_partition, make_client)
-    return ids.mapInPandas(lookup_partition(make_client), CATALOGUE)
+    return ids.mapInPandas(lookup_partition(make_client), f"{CATALOGUE}, answered BOOLEAN")

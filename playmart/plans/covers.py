@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.operators import enrich
 from playmart.session import configure, home_dir
-from playmart.sources.landing import write_csv_export
-from playmart.sources.tables import read_input, save_table
+from playmart.sources.landing import read_link_list, write_csv_export
+from playmart.sources.tables import read_input, read_or_none, save_table, stage
 
 
 def track_ids_from_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +34,35 @@ def enrich_covers(spark: SparkSession, data_dir: str, export_path: str | None =
     return enriched
 
 
-def look_up_catalogue(spark: SparkSession, data_dir: str, make_client: Callable[[], enrich.TrackClient]) -> DataFrame:
-    """Ask a lookup service for every distinct listed track id, once, and save the answers."""
-    found = enrich.fetch_catalogue(read_input(configure(spark), data_dir, "track_urls"), make_client)
-    return save_table(found, home_dir(spark, data_dir), "looked_up_catalogue")
+def cover_own_list(spark: SparkSession, links: str, catalogue: DataFrame, export: str) -> DataFrame:
+    """Add cover art to a CSV list of track links and write the result as a new CSV under ``export``.
+
+    The list needs a header with ``track_url``; its other columns are kept as
+    text, in their order.  An empty field reads as NULL.
+    """
+    listed = read_link_list(configure(spark), links)
+    listed = listed.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in listed.columns])
+    covered = stage(enrich.enrich_covers(listed, catalogue), "covered-list")
+    write_csv_export(covered, export)
+    return covered
+
+
+def look_up_catalogue(
+    spark: SparkSession, data_dir: str, make_client: Callable[[], enrich.TrackClient], answers: str | None = None
+) -> DataFrame:
+    """Ask a lookup service for every distinct listed track id and return the answers.
+
+    Answers are kept in the table at ``answers`` (by default in the data set's
+    folder), so a later run asks only for ids without one.  A failed lookup gives
+    NULLs and is tried again next time.
+    """
+    answers = answers or f"{home_dir(configure(spark), data_dir)}/looked_up_tracks"
+    ids = enrich.distinct_ids(read_input(spark, data_dir, "track_urls"))
+    known = read_or_none(spark, answers)
+    new = ids if known is None else ids.join(known, "id", "left_anti")
+    found = stage(enrich.fetch_catalogue(new, make_client, url_col="id"), "looked-up-tracks")
+    found.where("answered").drop("answered").write.mode("append").parquet(answers)
+    return ids.join(spark.read.parquet(answers), "id", "left")
 
 
 _ID = "split_part(string_split(track_url, '/')[-1], '?', 1)"

@@ -16,8 +16,9 @@ from playmart.operators.clean import clean_artists, clean_tracks
 from playmart.plans.common import polls
 from playmart.plans.warehouse import load_warehouse, row_counts
 from playmart.schemas import INGESTED_PLAYS, LANDED_CREDITS, LANDED_PLAYS, POLL_ID_DDL, column_names
-from playmart.session import DEFAULT_TZ, URL_KEY, home_dir
+from playmart.session import DEFAULT_TZ, URL_KEY, configure, home_dir
 from playmart.sources.landing import add_to_landing, read_landing
+from playmart.sources.polls import read_polls, set_aside_broken
 from playmart.sources.tables import save_table
 
 #: Columns of the landed files.
@@ -95,6 +96,17 @@ def ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed_plays(spark, landing, poll_docs=docs)
 
 
+def ingest_responses(spark: SparkSession, responses: str, landing: str) -> DataFrame:
+    """Land poll responses kept as lines of JSON text and return their plays.
+
+    Broken lines go, unchanged, to ``<landing>/broken_responses``; nothing of
+    them is landed.
+    """
+    docs = set_aside_broken(read_polls(configure(spark), responses, "json"), f"{landing}/broken_responses")
+    land_polls(docs, landing)
+    return read_landed_plays(spark, landing, poll_docs=docs)
+
+
 def ingest_poll_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the credits of every kept play to the landing and return them, once per batch."""
     landing, docs = landing_dir(spark, data_dir), polls(spark, data_dir)

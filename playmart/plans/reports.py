@@ -14,11 +14,14 @@ from playmart.plans.common import (
     ARTISTS_SQL,
     PLAYS_SQL,
     artists_table,
+    landed_plays,
     tracks_table,
     with_plays,
     with_tracks,
 )
 from playmart.plans.history import plays_table
+from playmart.session import home_dir
+from playmart.sources.tables import save_table
 
 
 def plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +134,16 @@ def related_artists(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     return analytics.related_artists(plays_table(spark, data_dir), n)
 
 
+def recommend_tracks(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each listener, up to ``n`` tracks they never played, by artists related to their favourites."""
+    return analytics.recommend_tracks(plays_table(spark, data_dir), n)
+
+
+def track_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was reported about each track, with the time from and until it held; saved as a table."""
+    return save_table(analytics.track_versions(landed_plays(spark, data_dir)), home_dir(spark, data_dir), "track_versions")
+
+
 def top_albums(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most played albums of each month, with lead artist and tracks played."""
     return analytics.top_albums(plays_table(spark, data_dir), n)
@@ -337,3 +350,39 @@ SELECT s.id AS album_artist_id, a.name AS artist_name,
 FROM shared AS s JOIN artists AS a ON a.id = s.id JOIN artists AS b ON b.id = s.other
 QUALIFY rank <= 10
 """)
+
+RECOMMEND_TRACKS_SQL = f"""
+WITH favourites AS ({TOP_ARTISTS_PER_LISTENER_SQL}),
+related AS ({RELATED_ARTISTS_SQL}),
+plays AS ({PLAYS_SQL}),
+suggested AS (
+  SELECT f.listener_id, r.related_artist_id AS album_artist_id, count(*) AS suggested_by
+  FROM favourites AS f JOIN related AS r USING (album_artist_id) GROUP BY 1, 2
+),
+tracks AS (
+  SELECT track_id, min(album_artist_id) AS album_artist_id, min(track_name) AS track_name, count(*) AS play_count
+  FROM plays WHERE track_id IS NOT NULL GROUP BY 1
+)
+SELECT listener_id, CAST(row_number() OVER (PARTITION BY listener_id ORDER BY suggested_by DESC, play_count DESC, track_id) AS INTEGER) AS rank,
+       track_id, track_name, album_artist_id, suggested_by, play_count
+FROM suggested JOIN tracks USING (album_artist_id)
+WHERE NOT EXISTS (FROM plays AS p WHERE p.listener_id = suggested.listener_id AND p.track_id = tracks.track_id)
+QUALIFY rank <= 10
+"""
+
+TRACK_VERSIONS_SQL = """
+WITH reported AS (
+  SELECT *, timezone('UTC', try_strptime(batch_id, 'b%Y%m%d_%H%M%S')) AS landed_at FROM landed_plays
+  WHERE track_id IS NOT NULL AND regexp_full_match(batch_id, 'b[0-9]{8}_[0-9]{6}')
+  QUALIFY row_number() OVER (PARTITION BY track_id, batch_id ORDER BY popularity DESC NULLS LAST, track_name NULLS LAST,
+                             album_artist_id NULLS LAST, album_artist_name NULLS LAST) = 1
+),
+facts AS (SELECT *, (popularity, track_name, album_artist_id, album_artist_name)::VARCHAR AS told FROM reported WHERE landed_at IS NOT NULL),
+changes AS (
+  SELECT * FROM facts WINDOW w AS (PARTITION BY track_id ORDER BY landed_at)
+  QUALIFY row_number() OVER w = 1 OR told <> lag(told) OVER w
+)
+SELECT track_id, CAST(row_number() OVER w AS INTEGER) AS version, landed_at AS valid_from, lead(landed_at) OVER w AS valid_to,
+       track_name, album_artist_id, album_artist_name, popularity
+FROM changes WINDOW w AS (PARTITION BY track_id ORDER BY landed_at)
+"""

@@ -26,10 +26,10 @@ from playmart.plans.common import (
     tracks_table,
     with_tracks,
 )
-from playmart.schemas import LANDED_PLAYS, column_names
+from playmart.schemas import LANDED_PLAYS, TRACKS, column_names
 from playmart.session import DEFAULT_TZ, home_dir, work_dir
-from playmart.sources.landing import read_landing, write_landing
-from playmart.sources.tables import save_table
+from playmart.sources.landing import read_changed_landing, read_landing, write_landing
+from playmart.sources.tables import conform, save_table
 
 #: Tables of the warehouse, in load order.
 WAREHOUSE_TABLES = (
@@ -88,6 +88,12 @@ def clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_tracks(landed_plays(spark, data_dir), tracks_store(spark, data_dir))
 
 
+def merge_changed_landings(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
+    """Merge the batches of ``<landing>/plays``, whose columns changed over time, into a ``tracks`` table and save it."""
+    landed = read_changed_landing(spark, f"{landing}/plays", LANDED_PLAYS)
+    return save_table(conform(merge_plays(landed), TRACKS), warehouse, "tracks")
+
+
 def clean_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every landed credit batch into the ``artists`` bridge and save it."""
     return save_table(artists_table(spark, data_dir), star_dir(spark, data_dir), "artists")

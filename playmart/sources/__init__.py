@@ -2,7 +2,7 @@
 
 from playmart.sources.jdbc import read_jdbc, write_jdbc
 from playmart.sources.landing import (
-    read_csv_export,
+    read_changed_landing,
     read_landing,
     read_link_list,
     write_csv_export,
@@ -12,7 +12,7 @@ from playmart.sources.polls import read_polls
 from playmart.sources.tables import conform, read_input, read_table, save_table, union_batches
 
 __all__ = [
-    "conform", "read_csv_export", "read_input", "read_jdbc", "read_landing", "read_link_list",
+    "conform", "read_changed_landing", "read_input", "read_jdbc", "read_landing", "read_link_list",
     "read_polls", "read_table", "save_table", "union_batches", "write_csv_export",
     "write_jdbc", "write_landing",
 ]

@@ -32,6 +32,8 @@ CASES = {
     "weekly_discovery": (reports.weekly_discovery, reports.WEEKLY_DISCOVERY_SQL),
     "related_artists": (reports.related_artists, reports.RELATED_ARTISTS_SQL),
     "top_albums": (reports.top_albums, reports.TOP_ALBUMS_SQL),
+    "recommend_tracks": (reports.recommend_tracks, reports.RECOMMEND_TRACKS_SQL),
+    "track_versions": (reports.track_versions, reports.TRACK_VERSIONS_SQL),
 }
 
 
