@@ -125,3 +125,20 @@ def test_refresh_takes_up_history_and_recovered_plays(spark, tmp_path):
     recovered = upkeep.backfill_missed_plays(spark, folder).select(*key).where("track_id IS NOT NULL")
     found = upkeep.refresh_warehouse(spark, folder)
     assert first < second < found.count() and found.join(recovered, key, "left_semi").count() > 0
+
+
+def test_forgotten_listeners_leave_nothing_behind(spark, tmp_path):
+    d, root = data_dir("sf0.001"), str(tmp_path)
+    upkeep.land_history(spark, d, f"{root}/landing")
+    tables = upkeep.update_warehouse(spark, f"{root}/landing", f"{root}/warehouse")
+    ids = [r[0] for r in tables["tracks"].select("listener_id").distinct().orderBy("listener_id").limit(1).collect()]
+    others = normalized(tables["tracks"].where(~F.col("listener_id").isin(ids)).collect())
+    for wanted in (ids, [*ids, -5]):
+        fact = upkeep.forget_listeners(spark, root, wanted)
+        landed = spark.read.parquet(f"{d}/landed_plays.parquet").where(~F.col("listener_id").isin(ids))
+        left = feed.read_landed_plays(spark, f"{root}/landing", typed=False)
+        assert normalized(left.collect()) == normalized(landed.collect())
+        tables = read_star(spark, f"{root}/warehouse")
+        assert normalized(tables["tracks"].collect()) == others
+        assert fact.where(F.col("listener_id").isin(ids)).isEmpty() and not fact.isEmpty()
+        assert normalized(tables["dim_album"].collect()) == normalized(star.dim_album(tables["tracks"]).collect())
