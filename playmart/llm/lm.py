@@ -21,6 +21,7 @@ Words and n-grams are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,9 +34,13 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from playmart.llm.common import saved
+from playmart.session import work_dir
 
 GROUP_TOKENS = 1_000_000
 
+#: Groups per range of hashes at most: some 300 MB of n-grams in one task.
+RANGE_GROUPS = 32
+
 #: Context frequencies are put in buckets by powers of two.
 CONTEXT_BUCKETS = 48
 
@@ -85,7 +90,18 @@ def encode(docs: DataFrame, train: Column) -> DataFrame:
             yield group(ids, flags, texts)
 
     texts = docs.select("doc_id", F.coalesce(train, F.lit(False)).alias("train"), F.coalesce("text", F.lit("")).alias("text"))
-    return saved(texts.mapInArrow(run, _GROUP), "token-groups")
+    return _bucketed(texts.mapInArrow(run, _GROUP))
+
+
+def _bucketed(groups: DataFrame) -> DataFrame:
+    """Store groups in buckets by ``group_id``: answers are brought to them, and they never move again."""
+    spark, path = groups.sparkSession, work_dir(groups.sparkSession, "token-groups")
+    name = f"token_groups_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups.write.option("path", path).bucketBy(buckets, "group_id").format("parquet").saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only its name: the files stay
+    return stored
 
 
 def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -117,7 +133,8 @@ def _from_planes(data: bytes) -> np.ndarray:
 
 def count(groups: DataFrame) -> DataFrame:
     """How often the training documents hold each group's n-grams, in order of hash."""
-    parts = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A range holds what RANGE_GROUPS whole groups would ask for, however many there are.
+    parts = max(int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions")), groups.count() // RANGE_GROUPS)
     asked, answer = _arrow(_ASKED), _arrow(_ANSWER)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
