@@ -74,11 +74,14 @@ def per_text(docs: DataFrame, start: Callable[[], Callable[[list[str]], Sequence
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, schema)
 
 
-def per_task_groups(df: DataFrame, key: str, work: Callable[[pa.Table], Sequence], columns: str) -> DataFrame:
+def per_task_groups(
+    df: DataFrame, key: str, work: Callable[[pa.Table], Sequence], columns: str, most_bytes: int | None = None
+) -> DataFrame:
     """Bring rows of one ``key`` together and work on many such groups at once.
 
     ``work`` gets a table of whole groups, sorted by ``key``, and returns the
-    values of the new ``columns``.  A single group must fit in memory.
+    values of the new ``columns``.  A single group must fit in memory; so many
+    groups are taken on as have GROUPED_ROWS rows or ``most_bytes`` bytes.
     """
     arrow = to_arrow_schema(StructType.fromDDL(columns))
 
@@ -90,7 +93,8 @@ def per_task_groups(df: DataFrame, key: str, work: Callable[[pa.Table], Sequence
         for batch in batches:
             held.append(batch)
             keys = batch.column(key)
-            if sum(b.num_rows for b in held) < GROUPED_ROWS or keys[0] == keys[-1]:
+            full = sum(b.num_rows for b in held) >= GROUPED_ROWS or (most_bytes and sum(b.nbytes for b in held) >= most_bytes)
+            if not full or keys[0] == keys[-1]:
                 continue
             cut = batch.num_rows - 1
             while keys[cut - 1] == keys[-1]:

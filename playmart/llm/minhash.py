@@ -8,34 +8,37 @@
    fewer than MATCHES of its pairs has no near-duplicate and leaves.
 3. Two documents that agree on MATCHES coordinates must also agree on one of
    the rarest, so only those form each document's posted prefix.
-4. Merging passes link each document to a few others in its postings, so a
-   large group of near copies becomes one component with few comparisons.
-5. A last pass compares documents that share a prefix posting but are in
-   different components, skipping pairs whose sizes rule them out.
-
-Collisions are counted on the signatures; pairs with MATCHES or more are
-confirmed on the full shingle sets.  The chance that a pair exactly at 0.8
-agrees on fewer than MATCHES of COORDINATES coordinates is about one in a
-million, and smaller for closer pairs.
+4. Each posting list is merged in one task: collisions are counted between its
+   documents, skipping pairs whose sizes rule them out and pairs that are
+   connected already.  What leaves the task is one row per document, not per
+   pair.  Documents connected so form a loose group.
+5. Within a loose group the full shingle sets are compared, again inside
+   tasks, and links are those that reach the threshold there.
+
+Long lists and large groups are split into blocks; every two blocks meet in a
+task of their own.  The chance that a pair exactly at 0.8 agrees on fewer than
+MATCHES of COORDINATES coordinates is about one in a million, and smaller for
+closer pairs.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from playmart.llm.common import if_small, per_text, saved
+from playmart.llm.common import if_small, per_task_groups, per_text, saved
 from playmart.llm.components import components
 
 COORDINATES, MATCHES = 48, 24
 
-#: Rounds in which near copies are first joined to a common document.
-MERGING_PASSES = 3
+#: Documents of a posting list, and of a loose group, that one block holds.
+LIST_BLOCK, GROUP_BLOCK = 2048, 256
 
-#: Members of a group that each of its near copies is compared with in a round.
-ORDERS = 6
+#: Shingle sets that a task takes on at once.
+SET_BYTES = 64 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX2 = np.uint64(0xBF58476D1CE4E5B9)
@@ -86,26 +89,113 @@ def _setter(words: int):
     return lambda: lambda texts: [[shingle_set(t, words).view(np.int64) for t in texts]]
 
 
-def _similar(a: Column, b: Column, percent: int) -> Column:
-    common = F.size(F.array_intersect(a, b))
-    return common * 100 >= (F.size(a) + F.size(b) - common) * percent
-
-
-def _confirmed(pairs: DataFrame, index: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) that agree on enough coordinates and then on their full sets.
-
-    Only documents that pass the first test have their sets built.
+def _in_blocks(df: DataFrame, key: str, size: Column, block: int) -> DataFrame:
+    """Give every row a ``meeting`` with each block of its ``key``, of which there are ``size`` rows."""
+    blocks = F.ceil(size / block)
+    own, other = F.pmod(F.xxhash64("rep"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    met = df.withColumn("blocks", blocks).withColumn("own", own).withColumn("other", other)
+    # With several blocks, two different ones meet; each block is whole in such a meeting.
+    met = met.where("blocks = 1 OR own <> other")
+    return met.withColumn("meeting", F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other"))).drop("blocks", "own", "other")
+
+
+def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Connect positions ``a`` and ``b``; each position's root is the first one that it is connected with."""
+    while len(a):
+        x, y = root[a], root[b]
+        apart = x != y
+        if not apart.any():
+            break
+        x, y = x[apart], y[apart]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def colliding(group: np.ndarray, sizes: np.ndarray, postings: list[np.ndarray], percent: int) -> np.ndarray:
+    """Connect rows of one ``group`` that agree on MATCHES coordinates and are near enough in size."""
+    rows = np.repeat(np.arange(len(group)), [len(p) for p in postings])
+    flat = np.concatenate(postings).view(np.uint64)
+    values = np.full((len(group), COORDINATES), -1, dtype=np.int64)
+    values[rows, (flat >> np.uint64(32)).astype(int)] = (flat & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    root = np.arange(len(group))
+    for step in range(1, len(group)):
+        same = group[step:] == group[:-step]
+        if not same.any():
+            break
+        a = np.flatnonzero(same & (root[step:] != root[:-step]))
+        b = a + step
+        a, b = (x[np.minimum(sizes[a], sizes[b]) * 100 >= np.maximum(sizes[a], sizes[b]) * percent] for x in (a, b))
+        agree = ((values[a] == values[b]) & (values[a] >= 0)).sum(axis=1) >= MATCHES
+        root = _unite(root, a[agree], b[agree])
+    return root
+
+
+def near_sets(sets: list[np.ndarray], root: np.ndarray, percent: int) -> np.ndarray:
+    """Connect sets that overlap by ``percent`` of their union; ``root`` has what is connected already.
+
+    An inverted list of the sets' members gives one set's overlap with all
+    others at a time.
     """
-    a = index.select(F.col("rep").alias("a"), F.col("shared").alias("shared_a"))
-    b = index.select(F.col("rep").alias("b"), F.col("shared").alias("shared_b"))
-    enough = F.size(F.array_intersect("shared_a", "shared_b")) >= MATCHES
-    matched = saved(pairs.join(a, "a").join(b, "b").where(enough).select("a", "b"), "matched-pairs")
-    ids = saved(matched.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "matched-ids")
-    texts = docs.select("doc_id", "text").join(if_small(ids), "doc_id", "left_semi")
-    sets = saved(per_text(texts, _setter(words), "shingles array<long>"), "shingle-sets")
-    a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
-    b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
-    return matched.join(a, "a").join(b, "b").where(_similar(F.col("set_a"), F.col("set_b"), percent)).select("a", "b")
+    sizes = np.array([len(s) for s in sets])
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    _, member = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)[np.argsort(member, kind="stable")]
+    first = np.concatenate([[0], np.cumsum(np.bincount(member))])
+    for i in range(len(sets)):
+        if (root == root[0]).all():
+            break
+        own = member[ends[i] : ends[i + 1]]
+        n = first[own + 1] - first[own]
+        common = np.bincount(owner[np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(sets))
+        near = np.flatnonzero(common * 100 >= (sizes + sizes[i] - common) * percent)
+        root = _unite(root, np.full(len(near), i), near)
+    return root
+
+
+def _loose_links(index: DataFrame, percent: int) -> DataFrame:
+    """Merge the posting lists of all prefixes: each document with the first one it is connected with."""
+    posted = index.select(
+        "rep", "n_shingles", F.col("shared.posting").alias("postings"),
+        F.inline(F.slice("shared", 1, F.size("shared") - (MATCHES - 1))).alias("n", "posting"),
+    )
+
+    def merge(rows: pa.Table) -> list:
+        ids = rows.column("rep").to_numpy()
+        lists = rows.column("postings").combine_chunks()
+        cuts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+        flat = lists.flatten().to_numpy()
+        root = colliding(
+            rows.column("meeting").to_numpy(), rows.column("n_shingles").to_numpy(), [flat[a:b] for a, b in zip(cuts, cuts[1:])], percent
+        )
+        linked = np.flatnonzero(root != np.arange(len(root)))
+        return [ids[linked], ids[root[linked]]]
+
+    met = _in_blocks(posted, "posting", F.col("n"), LIST_BLOCK).select("meeting", "rep", "n_shingles", "postings")
+    return per_task_groups(met, "meeting", merge, "a long, b long", SET_BYTES).distinct()
+
+
+def _near_links(members: DataFrame, percent: int) -> DataFrame:
+    """Compare the sets of each ``meeting``: which ``component`` is linked with which."""
+
+    def confirm(rows: pa.Table) -> list:
+        meeting, component = (rows.column(c).to_numpy() for c in ("meeting", "component"))
+        lists = rows.column("shingles").combine_chunks()
+        cuts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+        flat = lists.flatten().to_numpy()
+        edges = np.concatenate([[0], np.flatnonzero(np.diff(meeting)) + 1, [len(meeting)]])
+        left, right = [], []
+        for at, end in zip(edges, edges[1:]):
+            names, first, own = np.unique(component[at:end], return_index=True, return_inverse=True)
+            if len(names) > 1:
+                root = near_sets([flat[a:b] for a, b in zip(cuts[at:end], cuts[at + 1 : end + 1])], first[own], percent)
+                left.append(component[at:end])
+                right.append(component[at:end][root])
+        a, b = (np.concatenate([np.zeros(0, dtype=np.int64), *x]) for x in (left, right))
+        return [a[a != b], b[a != b]]
+
+    return per_task_groups(members, "meeting", confirm, "a long, b long", SET_BYTES).distinct()
 
 
 def _posting_index(reps: DataFrame) -> DataFrame:
@@ -117,7 +207,7 @@ def _posting_index(reps: DataFrame) -> DataFrame:
         .groupBy("rep", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("n", "posting"))).alias("shared"))
         .where(F.size("shared") >= MATCHES)
     )
-    return saved(shared.select("rep", "n_shingles", F.col("shared.posting").alias("shared")), "posting-index")
+    return saved(shared, "posting-index")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -136,26 +226,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     reps = filled.join(classes, "digest").where("doc_id = rep").select("rep", "n_shingles", "postings")
     index = _posting_index(reps)
 
-    prefix = saved(
-        index.select(
-            "rep", F.col("n_shingles").alias("n"),
-            F.explode(F.slice("shared", 1, F.size("shared") - (MATCHES - 1))).alias("posting"),
-        ),
-        "prefixes",
-    )
+    loose = components(saved(_loose_links(index, percent), "loose-links"))
+    groups = saved(loose.unionByName(loose.select(F.col("component").alias("id"), "component").distinct()), "loose-groups")
+    texts = docs.select("doc_id", "text").join(if_small(groups), F.col("doc_id") == F.col("id")).select("doc_id", "text")
+    sets = saved(per_text(texts, _setter(words), "shingles array<long>").withColumnRenamed("doc_id", "rep"), "shingle-sets")
+    members = groups.select(F.col("id").alias("rep"), F.col("component").alias("loose"))
+
+    # First each block by itself, then one document of each component, then all blocks that may still be linked.
     links = found = None
-    for turn in range(MERGING_PASSES + 1):
-        if found is None:
-            posted = prefix.withColumn("component", F.col("rep"))
-        else:
-            posted = prefix.join(found, F.col("rep") == F.col("id"), "left").select(
-                "rep", "n", "posting", F.coalesce("component", "rep").alias("component")
-            )
-        if turn < MERGING_PASSES:
-            pairs = _first_in_posting(posted, turn)
+    for turn in range(3):
+        now = members.withColumn("component", F.col("rep"))
+        if found is not None:
+            now = members.join(found, F.col("rep") == F.col("id"), "left").select("rep", "loose", F.coalesce("component", "rep").alias("component"))
+        size = now.groupBy("loose").agg(F.count("*").alias("n"), F.count_if(F.col("rep") == F.col("component")).alias("parts"))
+        now = now.join(saved(size.where((F.col("parts") > 1) & (F.col("n") > (GROUP_BLOCK if turn else 0))), "open-groups"), "loose")
+        if turn < 2:
+            now, size = (now.where("rep = component"), F.col("parts")) if turn else (now, F.col("n"))
+            block = F.pmod(F.xxhash64("rep", F.lit(turn)), F.ceil(size / GROUP_BLOCK))
+            met = now.withColumn("meeting", F.xxhash64("loose", block))
         else:
-            pairs = _across_components(posted, percent)
-        more = saved(_confirmed(pairs, index, docs, words, percent), "near-duplicate-links")
+            met = _in_blocks(now, "loose", F.col("n"), GROUP_BLOCK)
+        more = saved(_near_links(met.select("meeting", "rep", "component").join(sets, "rep"), percent), "near-duplicate-links")
         links = more if links is None else links.unionByName(more)
         found = components(links)
     named = classes.join(found, F.col("rep") == F.col("id"), "left").select(
@@ -165,34 +256,3 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         (F.coalesce("component_id", "doc_id") == F.col("doc_id")).alias("kept"),
     )
-
-
-def _first_in_posting(posted: DataFrame, turn: int) -> DataFrame:
-    """Each document with those of other components that come first in several of its postings.
-
-    "First" has ORDERS meanings, one for every so many postings, and new ones
-    each turn.  So a near copy meets several members of a large group, but
-    the number of pairs stays in proportion to the documents.
-    """
-    order = F.struct(F.xxhash64("rep", F.pmod(F.col("posting"), F.lit(ORDERS)), F.lit(turn)).alias("h"), "rep", "component")
-    first = posted.groupBy("posting").agg(
-        F.min(order).alias("first"), F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    return (
-        posted.join(first.where("low < high"), "posting").where("component <> first.component")
-        .groupBy(F.col("rep").alias("a"), F.col("first.rep").alias("b")).agg(F.count("*").alias("votes"))
-        .where("votes > 1").select("a", "b")
-    )
-
-
-def _across_components(posted: DataFrame, percent: int) -> DataFrame:
-    """Pairs in different components that share a posting and are near enough in size."""
-    spread = posted.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = posted.join(spread.where("low < high").select("posting"), "posting")
-    a = mixed.select("posting", F.col("rep").alias("a"), F.col("component").alias("component_a"), F.col("n").alias("n_a"))
-    b = mixed.select("posting", F.col("rep").alias("b"), F.col("component").alias("component_b"), F.col("n").alias("n_b"))
-    return a.join(
-        b,
-        (a["posting"] == b["posting"]) & (F.col("component_a") < F.col("component_b"))
-        & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent),
-    ).select("a", "b").distinct()
