@@ -16,7 +16,7 @@ LAZY_JOBS = [
     reports.context_breakdown, reports.plays_by_release_year, reports.weekend_vs_weekday,
     reports.approx_listening_kpis, reports.approx_daily_distinct_tracks, reports.listening_sessions,
     reports.featured_artist_plays, reports.repeat_listens, reports.weekly_discovery, reports.top_albums,
-    reports.track_popularity_history,
+    reports.track_popularity_history, reports.recommend_tracks,
     warehouse.stage_dates, warehouse.dim_album_per_play, warehouse.friday_dates,
     warehouse.column_profile, warehouse.explicit_counts, warehouse.preview_tracks,
     feed.flatten_poll_items, feed.explode_item_artists, feed.latest_n_plays, feed.day_filter_counts,
@@ -46,7 +46,7 @@ def test_report_scan_reads_only_needed_columns(spark):
     plan = _formatted(reports.top_artists(spark, data_dir("sf0.001")))
     read = plan.split("ReadSchema: struct<")[1].split(">")[0]
     assert sorted(c.split(":")[0] for c in read.split(",")) == sorted(
-        ["track_id", "album_artist_id", "album_artist_name", "duration_ms", "popularity", "played_at", "listener_id"]
+        ["album_artist_id", "album_artist_name", "duration_ms"]
     )
 
 
