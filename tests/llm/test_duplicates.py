@@ -77,3 +77,16 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     wrong = [i for i in want if got[i]["component_id"] != want[i]]
     links = sum(r["n_links"] for r in got.values()) / 2
     assert not wrong and 0.99 * len(near) <= links <= len(near)
+
+
+def test_sets_compared_in_a_block_equal_all_pairs():
+    rng = np.random.default_rng(8)
+    for percent in (35, 60, 80):
+        sets = [np.unique(rng.integers(0, 14 + 4 * (i % 5), 14)) for i in range(60)]
+        linked = [
+            (i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+            if len(np.intersect1d(a, b)) * 100 >= len(np.union1d(a, b)) * percent
+        ]
+        want = _components(range(len(sets)), linked)
+        assert list(minhash.near_sets(sets, np.arange(len(sets)), percent)) == [want[i] for i in range(len(sets))]
+        assert linked
