@@ -3,11 +3,17 @@
 Consecutive polls return mostly the same plays, and polls can arrive late
 and out of order by any amount.  An event-time watermark would drop such
 late rows, so the seen rows are kept in a table instead: each micro-batch
-adds only its rows not stored yet, under ``<store>/local_date=<d>/epoch=<n>``.
-The check lists and reads just the folders of the days the micro-batch touches,
-so its cost follows the new data, not the history, and state never expires
-early.  A replayed micro-batch recomputes the same rows against the earlier
-epochs and overwrites its own epoch folders, so restarts add nothing twice.
+adds only its rows not stored yet.  The check lists and reads just the folders
+of the days the micro-batch touches, so its cost follows the new data, not the
+history, and state never expires early.
+
+A day has a fixed number of folders, ``<store>/local_date=<d>/slot=<s>``,
+however many micro-batches touch it.  Micro-batches take the first SLOTS in
+turn.  One that finds its slot taken merges all the day's rows into one of the
+last two slots instead, never into the one that holds the merge before; this
+frees the other slots.  So only rows that a later merge also holds are ever
+overwritten.  A replayed micro-batch ignores what it wrote itself, comes to the
+same rows and the same slot, and adds nothing twice.
 """
 
 from __future__ import annotations
@@ -26,25 +32,38 @@ from playmart.schemas import INGESTED_PLAYS, column_names
 from playmart.session import DEFAULT_TZ, URL_KEY
 from playmart.sources.tables import read_or_none
 
+#: Micro-batches that a local day takes before its rows are merged.
+SLOTS = 16
+
 
 def landed_rows(polls: DataFrame, tz: str = DEFAULT_TZ, url_key: str = URL_KEY) -> DataFrame:
     """Landed play rows of a poll stream, without ``batch_id``."""
     return ingest_plays(polls, tz, url_key, dedup_polls=False).drop("batch_id")
 
 
-def stored_days(batch: DataFrame, store: str, days: list[dt.date]) -> DataFrame | None:
+def _current(stored: DataFrame) -> DataFrame:
+    """Stored rows without those of slots that a later merge of their day also holds."""
+    merges = stored.filter(F.col("slot") >= SLOTS).groupBy("local_date").agg(F.max("epoch").alias("merged"))
+    later = F.col("merged").isNull() | (F.col("epoch") > F.col("merged"))
+    current = F.when(F.col("slot") >= SLOTS, F.col("epoch") == F.col("merged")).otherwise(later)
+    return stored.join(merges, "local_date", "left").filter(current).drop("merged")
+
+
+def stored_days(batch: DataFrame, store: str, days: list[dt.date], before: int | None = None) -> DataFrame | None:
     """Rows like those of ``batch`` stored for the given local days; None if there are none.
 
-    Only the folders of these days are listed, and no file is opened for its schema.
+    Only the folders of these days are listed, and no file is opened for its
+    schema.  ``before`` leaves out what this micro-batch and later ones wrote.
     """
     folders = ",".join(d.isoformat() for d in days)
-    schema = StructType([*batch.schema, *StructType.fromDDL("local_date DATE, epoch BIGINT")])
+    schema = StructType([*batch.schema, *StructType.fromDDL("epoch BIGINT, local_date DATE, slot INT")])
     try:
-        return batch.sparkSession.read.schema(schema).option("basePath", store).parquet(f"{store}/local_date={{{folders}}}")
+        stored = batch.sparkSession.read.schema(schema).option("basePath", store).parquet(f"{store}/local_date={{{folders}}}")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
             return None
         raise
+    return _current(stored if before is None else stored.filter(F.col("epoch") < before))
 
 
 def add_new_rows(batch: DataFrame, epoch_id: int, store: str, tz: str = DEFAULT_TZ) -> list[dt.date]:
@@ -53,22 +72,28 @@ def add_new_rows(batch: DataFrame, epoch_id: int, store: str, tz: str = DEFAULT_
     Returns the local days the micro-batch touched.  Rows equal in every
     column (NULLs equal) are stored once.
     """
-    columns = batch.columns
     rows = batch.distinct().withColumn("local_date", local_date("played_at", tz)).persist()
     try:
         # Days in one micro-batch of polls: a handful per poll.
         days = [r[0] for r in rows.select("local_date").distinct().collect()]
         if not days:
             return []
-        earlier = stored_days(batch, store, days)
-        fresh = rows
+        added, slot = rows, F.lit(epoch_id % SLOTS)
+        earlier = stored_days(batch, store, days, before=epoch_id)
         if earlier is not None:
-            fresh = rows.subtract(earlier.filter(F.col("epoch") < epoch_id).select(*columns, "local_date"))
+            taken = {tuple(r) for r in earlier.select("local_date", "slot").distinct().collect()}
+            full = [d for d in days if (d, epoch_id % SLOTS) in taken]
+            second = [d for d in full if (d, SLOTS) in taken]
+            known = earlier.select(*rows.columns)
+            added = rows.subtract(known).unionByName(known.filter(F.col("local_date").isin(full)))
+            slot = F.when(F.col("local_date").isin(second), SLOTS + 1).when(F.col("local_date").isin(full), SLOTS).otherwise(slot)
         (
-            fresh.withColumn("epoch", F.lit(epoch_id))
+            added.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+            .withColumn("slot", slot)
+            .hint("rebalance", "local_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("local_date", "epoch")
+            .partitionBy("local_date", "slot")
             .parquet(store)
         )
         return days
@@ -82,7 +107,7 @@ def read_distinct_rows(spark: SparkSession, store: str) -> DataFrame:
     stored = read_or_none(spark, store)
     if stored is None:
         return spark.createDataFrame([], INGESTED_PLAYS).select(*columns)
-    return stored.select(*columns)
+    return _current(stored).select(*columns)
 
 
 def start_dedup(

@@ -7,7 +7,7 @@ under ``seen`` (see :func:`playmart.streaming.dedup.add_new_rows`), then
 recomputes the per-play reduction and the aggregates of the days it
 touched, replacing those day partitions of ``daily`` and ``artist_days``.
 Work per micro-batch follows the days it touches, not the history.  A
-replayed micro-batch overwrites its own epoch folder and recomputes the
+replayed micro-batch overwrites what it wrote itself and recomputes the
 same days, so results survive restarts without double counting.
 """
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators import analytics, ingest
@@ -12,6 +14,7 @@ from playmart.schemas import POLL
 from playmart.streaming import (
     artist_plays,
     daily_plays,
+    dedup,
     landed_rows,
     read_distinct_rows,
     read_poll_stream,
@@ -102,6 +105,27 @@ def test_micro_batches_open_only_their_own_days(spark, tmp_path):
     assert stored_days(rows, store, [dt.date(2024, 12, 16)]) is None
 
 
+def test_many_micro_batches_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dedup, "SLOTS", 3)
+    store = tmp_path / "store"
+    rows = landed_rows(_all_polls(spark)).limit(1).cache()
+
+    def arriving(epoch):  # a new play, one of the micro-batch before, and now and then one of another day
+        made = [rows.withColumn("track_id", F.lit(f"t{n}")) for n in (epoch, max(epoch - 1, 0))]
+        if epoch % 4 == 0:
+            made.append(made[0].withColumn("played_at", F.col("played_at") - F.expr("interval 3 days")))
+        return functools.reduce(DataFrame.unionByName, made)
+
+    for epoch in range(14):
+        add_new_rows(arriving(epoch), epoch, str(store))
+        if epoch % 3 == 1:  # replayed after a crash
+            add_new_rows(arriving(epoch), epoch, str(store))
+        got = sorted(r["track_id"] for r in read_distinct_rows(spark, str(store)).collect())
+        assert got == sorted([f"t{n}" for n in range(epoch + 1)] + [f"t{n}" for n in range(0, epoch + 1, 4)])
+    days = list(store.glob("local_date=*"))
+    assert len(days) == 2 and all(len(list(d.glob("slot=*"))) <= 5 for d in days)
+
+
 def test_running_counts_equal_batch(spark, tmp_path):
     root = str(tmp_path / "counts")
     _replay(spark, tmp_path, lambda polls: start_running_counts(landed_rows(polls), root, str(tmp_path / "ck")))
