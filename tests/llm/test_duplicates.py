@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -68,8 +69,10 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     rows = [(i, [float(v) for v in row], i % 2 if i < 60 else 0) for i, row in enumerate(x)]
     zero = [0.0] * 16
     rows += [(900, None, 0), (901, zero, 0), (902, [float("nan"), *zero[1:]], 0), (903, [None, *zero[1:]], 0), (904, rows[0][1], None)]
+    rows += [(905, rows[0][1][:9], 0), (906, [v * 1e200 for v in rows[0][1][:9]], 0)]  # shorter than the others
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     near = [(i, j) for i in range(len(x)) for j in range(i) if rows[i][2] == rows[j][2] and unit[i] @ unit[j] >= 0.93]
+    near.append((905, 906))
     want = _components([r[0] for r in rows], near)
     given = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     got = {r["vec_id"]: r for r in vectors.near_vectors(given).collect()}
@@ -90,3 +93,19 @@ def test_sets_compared_in_a_block_equal_all_pairs():
         want = _components(range(len(sets)), linked)
         assert list(minhash.near_sets(sets, np.arange(len(sets)), percent)) == [want[i] for i in range(len(sets))]
         assert linked
+
+
+@pytest.mark.parametrize("dimensions", [7, 64])
+def test_codes_estimate_inner_products_without_bias(dimensions):
+    rng = np.random.default_rng(5)
+    x = vectors.unit(rng.normal(size=(4000, dimensions)))
+    across = rng.normal(size=x.shape)
+    across = vectors.unit(across - (across * x).sum(1, keepdims=True) * x)
+    turn = vectors.halves(dimensions)
+    for cosine in (0.2, 0.93):
+        y = cosine * x + math.sqrt(1 - cosine**2) * across
+        (a, noise), (b, _) = ((vectors.estimate(*coded, turn), vectors.spread(coded[1], turn)) for coded in (vectors.encode(v, turn) for v in (x, y)))
+        found = ((a[:, 0] * b[:, 1]).sum(1) + (a[:, 1] * b[:, 0]).sum(1)) / 2
+        assert abs(found.mean() - cosine) < 0.005
+        bound = vectors.CONFIDENCE * np.sqrt((1 - cosine**2) * noise + dimensions * noise**2 / 2)
+        assert (np.abs(found - cosine) <= bound).mean() > 0.999
