@@ -1,8 +1,8 @@
 """Score document quality with attention-based multiple-instance learning.
 
 A document is a bag of passages of which only the whole is labelled.  Every
-passage is described by its characters and repetitions and encoded by a small
-layer.  A gated attention learns from the document labels which passages
+passage is described by its characters, its repetitions and hashed n-grams of
+words and letters, and encoded by a small layer.  A gated attention learns from the document labels which passages
 matter, and the document is scored on its attention-weighted mean passage.
 
 The network is small, so it is trained with numpy on a bounded sample of
@@ -45,7 +45,14 @@ def _byte_classes() -> np.ndarray:
 _CLASS = _byte_classes()
 _CLASSES = int(_CLASS.max()) + 1
 _BYTE_HASH = np.random.default_rng(SEED).integers(1, 2**62, 256, dtype=np.int64)
-FEATURES = _CLASSES + 7
+
+#: Buckets for each kind of n-gram: pairs of words, and the letters that words begin with.
+NGRAM_BUCKETS = 256
+
+#: Words added to a passage's own when shares of n-grams are taken: few words say little.
+NGRAM_PRIOR = 50
+
+FEATURES = _CLASSES + 7 + 2 * NGRAM_BUCKETS
 
 
 def describe(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +60,8 @@ def describe(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     A passage has the shares of its byte classes, its repeated words (next to
     each other, two apart, anywhere), word and line lengths, its own length
-    and the document's.  An empty text is one empty passage.
+    and the document's, and the shares of its word pairs and of the three
+    letters its words begin with, by bucket.  An empty text is one empty passage.
     """
     raw = [t.encode("utf-8", "replace") or b"\n" for t in texts]
     size = np.array([len(r) for r in raw])
@@ -73,6 +81,7 @@ def describe(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     word_starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1] | (np.diff(of) > 0)]))
     words = np.zeros(n)
     repeats = np.zeros((n, 3))
+    ngrams = np.zeros((n, 2 * NGRAM_BUCKETS), dtype=np.float32)
     if len(word_starts):
         # The sum ignores the order of a word's bytes, which is enough to see repetition.
         word = np.add.reduceat(np.where(blank, 0, _BYTE_HASH[text]), word_starts)
@@ -84,10 +93,16 @@ def describe(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         order = np.lexsort((word, at))
         again = (np.diff(word[order]) == 0) & (np.diff(at[order]) == 0)
         repeats[:, 2] = np.bincount(at[order][1:][again], minlength=n)
+        pair = (word[:-1] + 3 * word[1:])[at[1:] == at[:-1]]
+        opening = sum(_BYTE_HASH[text[np.minimum(word_starts + k, len(text) - 1)]] * (2 * k + 1) for k in range(3))
+        for k, (gram, of_gram) in enumerate([(pair, at[1:][at[1:] == at[:-1]]), (opening, at)]):
+            bucket = of_gram * NGRAM_BUCKETS + (gram >> 20) % NGRAM_BUCKETS
+            counts = np.bincount(bucket, minlength=n * NGRAM_BUCKETS).reshape(n, -1)
+            ngrams[:, k * NGRAM_BUCKETS : (k + 1) * NGRAM_BUCKETS] = counts / (words + NGRAM_PRIOR)[:, None]
     per_word = np.maximum(words, 1)
     lines = np.bincount(of[text == 10], minlength=n)
     more = [words / length, lines / per_word, np.log1p(length), np.log1p(size)[of_doc]]
-    return np.column_stack([shares, repeats / per_word[:, None], *more]).astype(np.float32), first
+    return np.column_stack([v.astype(np.float32) for v in (shares, repeats / per_word[:, None], *more, ngrams)]), first
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -118,7 +133,7 @@ def train(bags: list[np.ndarray], labels: np.ndarray) -> dict[str, np.ndarray]:
         "U": rng.normal(0, HIDDEN**-0.5, (HIDDEN, ATTENTION)), "a": np.zeros(ATTENTION), "w": np.zeros(HIDDEN),
         "c": np.array(np.log(share / (1 - share))),
     }
-    fixed = {"mean": every.mean(0), "spread": every.std(0) + 0.01}
+    fixed = {"mean": every.mean(0, dtype=float), "spread": every.std(0, dtype=float) + 0.01}
     moment = {k: [np.zeros_like(p), np.zeros_like(p)] for k, p in net.items()}
     step = 0
     for epoch in range(EPOCHS):
@@ -163,14 +178,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = TRAININ
     bags = per_text(texts, lambda: _bags, "passages binary").join(F.broadcast(picked), "doc_id")
     rows = bags.orderBy("doc_id", "passages").collect()
     return train(
-        [np.frombuffer(r["passages"], dtype=np.float32).reshape(-1, FEATURES) for r in rows],
+        [np.frombuffer(r["passages"], dtype=np.float16).reshape(-1, FEATURES) for r in rows],
         np.array([r["quality"] for r in rows], dtype=float),
     )
 
 
 def _bags(texts: list[str]) -> list[list[bytes]]:
     x, first = describe(texts)
-    return [[part.tobytes() for part in np.split(x, first[1:])]]
+    return [[part.tobytes() for part in np.split(x.astype(np.float16), first[1:])]]
 
 
 def score_quality(docs: DataFrame, net: dict[str, np.ndarray]) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from playmart.llm import language, lm, quality
@@ -30,6 +31,32 @@ def test_quality_of_unseen_documents(spark, docs):
     assert quality.keep_good(given, net, 0.5).columns == given.columns
 
 
+def test_quality_tells_sentences_from_shuffled_words(spark, docs):
+    rng = random.Random(9)
+    parts = ["the", "a"], ["old", "young", "tall"], ["baker", "pilot", "singer", "farmer"], ["meets", "greets", "follows"]
+    texts = []
+    for i in range(500):
+        words = [rng.choice(p) for _ in range(12) for p in (*parts, *parts[:3])]
+        if i % 2:
+            rng.shuffle(words)
+        texts.append(" ".join(words))
+    net = quality.fit_quality(docs(texts), spark.createDataFrame([(i, 1 - i % 2) for i in range(400)], "doc_id long, quality int"))
+    scores = dict(quality.score_quality(docs(texts), net).select("doc_id", "score").collect())
+    assert sum((scores[i] >= 0.5) == (i % 2 == 0) for i in range(400, 500)) >= 95
+
+
+def test_quality_of_a_document_is_its_attention_weighted_mean():
+    rng = np.random.default_rng(2)
+    bags = [rng.normal(size=(n, 6)).astype(np.float32) for n in (1, 4, 2, 7)]
+    net = quality.train(bags, np.array([0, 1, 1, 0]))
+    got = quality._forward(net, np.concatenate(bags), np.array([0, 1, 5, 7]))["score"]
+    for bag, score in zip(bags, got):
+        encoded = [np.tanh((row - net["mean"]) / net["spread"] @ net["W"] + net["b"]) for row in bag]
+        said = [math.exp(sum(np.tanh(h @ net["V"]) / (1 + np.exp(-(h @ net["U"]))) * net["a"])) for h in encoded]
+        mean = sum(h * e for h, e in zip(encoded, said)) / sum(said)
+        assert math.isclose(score, 1 / (1 + math.exp(-(mean @ net["w"] + net["c"]))), rel_tol=1e-4)
+
+
 def test_languages_of_words_in_mixed_text(docs):
     rng = random.Random(4)
     letters = {"aa": "abcdefgh", "zz": "stuvwxyz"}
