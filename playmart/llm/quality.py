@@ -11,6 +11,7 @@ labelled documents.  Describing the sample and scoring run on the executors.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -125,19 +126,21 @@ def _forward(net: dict[str, np.ndarray], x: np.ndarray, first: np.ndarray) -> di
 def train(bags: list[np.ndarray], labels: np.ndarray) -> dict[str, np.ndarray]:
     """Fit the network to labelled bags of passages with Adam; always gives the same result."""
     rng = np.random.default_rng(SEED)
-    every = np.concatenate(bags) if bags else np.zeros((1, FEATURES), np.float32)
-    d = every.shape[1]
+    bags = bags or [np.zeros((1, FEATURES), np.float32)]
+    d, rows = bags[0].shape[1], sum(map(len, bags))
+    mean = sum(b.sum(0, dtype=float) for b in bags) / rows
+    spread = np.sqrt(sum(((b - mean) ** 2).sum(0) for b in bags) / rows)
     share = (labels.sum() + 1) / (len(labels) + 2)
     net = {
         "W": rng.normal(0, d**-0.5, (d, HIDDEN)), "b": np.zeros(HIDDEN), "V": rng.normal(0, HIDDEN**-0.5, (HIDDEN, ATTENTION)),
         "U": rng.normal(0, HIDDEN**-0.5, (HIDDEN, ATTENTION)), "a": np.zeros(ATTENTION), "w": np.zeros(HIDDEN),
         "c": np.array(np.log(share / (1 - share))),
     }
-    fixed = {"mean": every.mean(0, dtype=float), "spread": every.std(0, dtype=float) + 0.01}
+    fixed = {"mean": mean, "spread": spread + 0.01}
     moment = {k: [np.zeros_like(p), np.zeros_like(p)] for k, p in net.items()}
     step = 0
     for epoch in range(EPOCHS):
-        order = rng.permutation(len(bags))
+        order = rng.permutation(len(labels))
         for at in range(0, len(order), BATCH):
             some = order[at : at + BATCH]
             x = np.concatenate([bags[i] for i in some])
@@ -147,8 +150,8 @@ def train(bags: list[np.ndarray], labels: np.ndarray) -> dict[str, np.ndarray]:
             d_out = (f["score"] - labels[some]) / len(some)
             d_z = d_out[:, None] * net["w"]
             d_weight = (h * d_z[of]).sum(1)
-            mean = np.add.reduceat(d_weight * f["weight"], first)[of]
-            d_e = (f["weight"] * (d_weight - mean))[:, None]
+            usual = np.add.reduceat(d_weight * f["weight"], first)[of]
+            d_e = (f["weight"] * (d_weight - usual))[:, None]
             d_v, d_u = d_e * net["a"] * u * (1 - v * v), d_e * net["a"] * v * u * (1 - u)
             d_h = (f["weight"][:, None] * d_z[of] + d_v @ net["V"].T + d_u @ net["U"].T) * (1 - h * h)
             slope = {
@@ -178,14 +181,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = TRAININ
     bags = per_text(texts, lambda: _bags, "passages binary").join(F.broadcast(picked), "doc_id")
     rows = bags.orderBy("doc_id", "passages").collect()
     return train(
-        [np.frombuffer(r["passages"], dtype=np.float16).reshape(-1, FEATURES) for r in rows],
+        [np.frombuffer(zlib.decompress(r["passages"]), dtype=np.float16).reshape(-1, FEATURES) for r in rows],
         np.array([r["quality"] for r in rows], dtype=float),
     )
 
 
 def _bags(texts: list[str]) -> list[list[bytes]]:
     x, first = describe(texts)
-    return [[part.tobytes() for part in np.split(x.astype(np.float16), first[1:])]]
+    return [[zlib.compress(part.tobytes(), 1) for part in np.split(x.astype(np.float16), first[1:])]]
 
 
 def score_quality(docs: DataFrame, net: dict[str, np.ndarray]) -> DataFrame:
