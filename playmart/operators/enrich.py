@@ -122,10 +122,12 @@ def fetch_catalogue(
     ``answered`` tells a track without a name or album from a failed lookup.
 
     ``partitions`` sets how many lookup tasks (and so concurrent clients)
-    run; by default the shuffle that removes repeated ids decides.
+    there are, by default as many as a shuffle has partitions.  The number is
+    explicit because ids are small: adaptive execution would merge many
+    thousands of requests into one task.  So it would after a repartition by
+    id, which the removal of repeats already amounts to.
     """
-    ids = distinct_ids(urls, url_col)
-    if partitions:
-        ids = ids.repartition(partitions, "id")
+    partitions = partitions or int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = distinct_ids(urls, url_col).repartition(partitions)
     _ship_by_value(lookup_partition, make_client)
     return ids.mapInPandas(lookup_partition(make_client), f"{CATALOGUE}, answered BOOLEAN")

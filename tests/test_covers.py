@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.operators import enrich
 from playmart.plans import covers
@@ -104,3 +105,10 @@ def test_fetch_catalogue_isolates_failures(spark):
     assert rows["t3"]["name"] == "Three" and rows["t3"]["album"] is None
     for failed in ["", "boom", "missing"]:
         assert rows[failed]["name"] is None and rows[failed]["album"] is None
+
+
+def test_lookups_are_spread_over_tasks(spark):
+    urls = spark.range(400).selectExpr("concat('https://m/track/t', id) AS track_url")
+    out = enrich.fetch_catalogue(urls, _MadeUpClient)
+    assert out.count() == 400
+    assert out.select(F.spark_partition_id()).distinct().count() > 1
