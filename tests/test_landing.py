@@ -5,9 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from playmart.plans.feed import land_polls, read_landed_credits, read_landed_plays
+from playmart.plans.feed import CREDIT_FILES, land_polls, read_landed_credits, read_landed_plays
 from playmart.schemas import LANDED_CREDITS, POLL
-from playmart.sources.landing import read_landing, write_landing
+from playmart.sources.landing import add_to_landing, read_landing, write_landing
 from tests.fixtures import _item
 
 
@@ -66,3 +66,13 @@ def test_empty_batch_writes_no_folder(spark, tmp_path):
     write_landing(_credits(spark, []), path)
     listing = os.listdir(path) if os.path.exists(path) else []
     assert not [d for d in listing if d.startswith("batch_id=")]
+
+
+def test_polls_of_a_batch_share_a_file_over_several_runs(spark, tmp_path):
+    landing = str(tmp_path / "credits")
+    for polls in (range(8), range(8, 16), range(4)):
+        # Invented credits: one per poll, all polls taken in the same second.
+        rows = spark.createDataFrame([(f"t{i}", "a", "A", "b1", i) for i in polls], CREDIT_FILES)
+        add_to_landing(rows, rows.select("batch_id", "poll_id"), landing, CREDIT_FILES, ["poll_id", "track_id", "artist_id", "artist_name"])
+    assert sorted(r["poll_id"] for r in read_landing(spark, landing, CREDIT_FILES).collect()) == list(range(16))
+    assert len(list((tmp_path / "credits" / "batch_id=b1").glob("*.csv"))) == 1
