@@ -8,12 +8,15 @@ import os
 from pyspark.sql import functions as F
 
 from playmart.operators import star
+from playmart.operators.analytics import plays
 from playmart.operators.clean import clean_artists, clean_tracks
 from playmart.operators.star_days import read_star, update_star
 from playmart.plans import feed, reports, upkeep
 from playmart.plans.history import plays_table
+from playmart.schemas import TRACKS
 from playmart.session import home_dir
 from playmart.sources.landing import read_batches
+from playmart.sources.tables import by_ranges
 from tests.conftest import assert_same_rows, data_dir, duck_for, normalized
 
 
@@ -142,3 +145,14 @@ def test_forgotten_listeners_leave_nothing_behind(spark, tmp_path):
         assert normalized(tables["tracks"].collect()) == others
         assert fact.where(F.col("listener_id").isin(ids)).isEmpty() and not fact.isEmpty()
         assert normalized(tables["dim_album"].collect()) == normalized(star.dim_album(tables["tracks"]).collect())
+
+
+def test_plays_of_arranged_rows_need_no_other_shuffle(spark, tmp_path):
+    spark.createDataFrame([], TRACKS).write.parquet(str(tmp_path / "tracks"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        arranged = by_ranges(spark.read.schema(TRACKS).parquet(str(tmp_path / "tracks")), "played_at_date", "listener_id")
+        plan = plays(arranged)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange") == 1
