@@ -90,15 +90,19 @@ def merge_rows(landed: DataFrame, store: str) -> None:
     see :func:`pending_days`.
     """
     spark = landed.sparkSession
-    day = F.to_date(local_wall_clock(F.col("played_at"))).alias("day")
-    incoming = stage(by_ranges(landed.select(*LANDED_KEY, day), "day", "listener_id").distinct(), "new-rows").drop("day")
+    # The day as written arranges the rows as well as the parsed one, which costs more.
+    day = F.substring("played_at", 1, 10).alias("day")
+    incoming = by_ranges(landed.select(*LANDED_KEY, day), "day", "listener_id").distinct().drop("day")
     stored = read_or_none(spark, f"{store}/rows")
+    dated = landed
     if stored is not None:
+        incoming = stage(incoming, "new-rows")
         previous = stored.filter(on_days(distinct_days(to_tracks(incoming)))).select(
             *[F.col(_LANDED_TEXT.get(c, c)).alias(c) for c in LANDED_KEY]
         )
-        incoming = stage(incoming.subtract(previous), "unseen-rows")
-    to_tracks(incoming).select("played_at_date").distinct().write.mode("append").parquet(f"{store}/pending")
+        dated = incoming = stage(incoming.subtract(previous), "unseen-rows")
+    days = dated.select(F.to_date(local_wall_clock(F.col("played_at"))).alias("played_at_date")).distinct()
+    days.write.mode("append").parquet(f"{store}/pending")
     _append(_with_landed_text(incoming), store, arranged=stored is None)
 
 

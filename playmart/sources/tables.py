@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from playmart.session import work_dir
 
-#: Rows that a task takes at once of a table cut by :func:`by_ranges`.
-TASK_ROWS = 500_000
+#: Rows that a task takes at once of a table cut by :func:`by_ranges`.  A play
+#: with all its text takes about a kilobyte there, so this fits a small executor.
+TASK_ROWS = 100_000
 
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:

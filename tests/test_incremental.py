@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from playmart.operators.clean import clean_tracks
-from playmart.operators.incremental import merge_new_batches, read_tracks, rebuild_tracks
+from playmart.operators.incremental import merge_new_batches, merge_rows, pending_days, read_tracks, rebuild_tracks
 from playmart.schemas import LANDED_PLAYS
+from playmart.session import checkpoint_root
+from playmart.sources.tables import conform
 from tests.conftest import normalized
 
 
@@ -81,3 +85,16 @@ def test_batches_merge_into_the_table_that_the_cleaning_saves(spark, tmp_path):
     assert first.count() == 2
     merge_new_batches(landed, store)
     assert normalized(read_tracks(spark, store).collect()) == normalized(clean_tracks(landed).collect())
+
+
+def test_first_merge_writes_the_rows_once(spark, tmp_path):
+    # A made-up play that two batches landed.
+    row = {"track_id": "t", "played_at": "2024-10-25 08:30:00.123000+05:30", "listener_id": 1}
+    landing = str(tmp_path / "landed")
+    conform(spark.createDataFrame([{**row, "batch_id": b} for b in ("b1", "b2")]), LANDED_PLAYS).write.parquet(landing)
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    merge_rows(spark.read.parquet(landing), str(tmp_path / "store"))
+    assert read_tracks(spark, str(tmp_path / "store")).count() == 1
+    assert [str(d) for d in pending_days(spark, str(tmp_path / "store"))] == ["2024-10-25"]
+    assert (set(os.listdir(root)) if os.path.isdir(root) else set()) == before
