@@ -484,18 +484,26 @@ def related_artists(plays_df: DataFrame, n: int = 10) -> DataFrame:
     A listening day is one listener's day.  ``similarity`` is the number of
     days that both artists occur on, divided by the days that either does;
     ties go to the smaller id.  Pairs are formed inside a listening day, which
-    holds no more artists than one person can hear in a day.
+    holds no more artists than one person can hear in a day.  Each pair is
+    counted once, smaller id first, and turned round afterwards.  The number of
+    tasks is explicit, since pairs outgrow the plays that tasks are sized by.
     """
+    tasks = int(plays_df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = plays_df.filter(F.col("album_artist_id").isNotNull() & F.col("played_at_date").isNotNull())
-    heard = known.select("listener_id", "played_at_date", "album_artist_id").distinct()
+    heard = known.select("listener_id", "played_at_date", "album_artist_id").distinct().repartition(
+        tasks, "listener_id", "played_at_date"
+    )
     artists = known.groupBy("album_artist_id").agg(F.min("album_artist_name").alias("artist_name")).join(
         heard.groupBy("album_artist_id").agg(F.count(F.lit(1)).alias("days")), "album_artist_id"
     )
     pairs = (
         heard.join(heard.withColumnRenamed("album_artist_id", "related_artist_id"), ["listener_id", "played_at_date"])
-        .filter("album_artist_id <> related_artist_id")
+        .filter("album_artist_id < related_artist_id")
         .groupBy("album_artist_id", "related_artist_id").agg(F.count(F.lit(1)).alias("shared_days"))
     )
+    turned = F.struct(F.col("related_artist_id").alias("album_artist_id"), F.col("album_artist_id").alias("related_artist_id"))
+    both = F.array(F.struct("album_artist_id", "related_artist_id"), turned)
+    pairs = pairs.select(F.explode(both).alias("pair"), "shared_days").select("pair.*", "shared_days")
     related = artists.select(
         F.col("album_artist_id").alias("related_artist_id"),
         F.col("artist_name").alias("related_artist_name"),

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from playmart.operators import analytics
 from playmart.plans import reports
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
@@ -104,3 +107,16 @@ def test_sessions_across_midnight(spark):
         for r in analytics.listening_sessions(plays).collect()
     )
     assert got == [(1, 1, 2, 2000), (1, 2, 2, 1000), (1, 3, 1, 1000), (2, 1, 1, 500)]
+
+
+def test_artist_pairs_are_counted_once_and_listed_both_ways(spark):
+    # Invented plays: artists a and b share one of two days.
+    rows = [(1, "t1", "2024-10-25", "a"), (1, "t2", "2024-10-25", "b"), (1, "t1", "2024-10-26", "a")]
+    plays = spark.createDataFrame(rows, "listener_id BIGINT, track_id STRING, day STRING, album_artist_id STRING").selectExpr(
+        "*", "CAST(day AS DATE) AS played_at_date", "upper(album_artist_id) AS album_artist_name"
+    )
+    related = analytics.related_artists(plays)
+    got = sorted((r["album_artist_id"], r["related_artist_id"], r["shared_days"], r["similarity"]) for r in related.collect())
+    assert got == [("a", "b", 1, 0.5), ("b", "a", 1, 0.5)]
+    plan = related._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"album_artist_id#\d+ < related_artist_id#\d+", plan)
