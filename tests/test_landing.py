@@ -76,3 +76,12 @@ def test_polls_of_a_batch_share_a_file_over_several_runs(spark, tmp_path):
         add_to_landing(rows, rows.select("batch_id", "poll_id"), landing, CREDIT_FILES, ["poll_id", "track_id", "artist_id", "artist_name"])
     assert sorted(r["poll_id"] for r in read_landing(spark, landing, CREDIT_FILES).collect()) == list(range(16))
     assert len(list((tmp_path / "credits" / "batch_id=b1").glob("*.csv"))) == 1
+
+
+def test_whole_batches_are_compressed(spark, tmp_path):
+    path = tmp_path / "credits"
+    # Invented credits with text that needs quoting.
+    rows = [("t1", "a", 'A "quoted"\nname', "b1"), ("t2", "b", "", "b2")]
+    write_landing(spark.createDataFrame(rows, LANDED_CREDITS), str(path))
+    assert len(list(path.glob("batch_id=*/*.csv.gz"))) == 2 and not list(path.glob("batch_id=*/*.csv"))
+    assert sorted(tuple(r) for r in read_landing(spark, str(path), LANDED_CREDITS).collect()) == rows
