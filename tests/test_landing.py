@@ -7,6 +7,7 @@ import os
 
 from playmart.plans.feed import CREDIT_FILES, land_polls, read_landed_credits, read_landed_plays
 from playmart.schemas import LANDED_CREDITS, POLL
+from playmart.sources import tables
 from playmart.sources.landing import add_to_landing, read_landing, write_landing
 from tests.fixtures import _item
 
@@ -85,3 +86,19 @@ def test_whole_batches_are_compressed(spark, tmp_path):
     write_landing(spark.createDataFrame(rows, LANDED_CREDITS), str(path))
     assert len(list(path.glob("batch_id=*/*.csv.gz"))) == 2 and not list(path.glob("batch_id=*/*.csv"))
     assert sorted(tuple(r) for r in read_landing(spark, str(path), LANDED_CREDITS).collect()) == rows
+
+
+def test_large_whole_batches_are_cut_by_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 5)
+    path = tmp_path / "credits"
+    # Invented credits of one batch, far more than the usual number of tasks should hold.
+    spark.createDataFrame([(f"t{i:03}", "a", "A", "b1", None) for i in range(200)], CREDIT_FILES).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    add_to_landing(rows, rows.select("batch_id", "poll_id"), str(path), CREDIT_FILES, spread="track_id")
+    assert len(list(path.glob("batch_id=b1/*.csv.gz"))) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert read_landing(spark, str(path), CREDIT_FILES).count() == 200
+
+
+def test_empty_tables_need_no_task(spark):
+    empty = tables.empty_table(spark, CREDIT_FILES)
+    assert empty.rdd.getNumPartitions() == 0 and empty.schema == spark.createDataFrame([], CREDIT_FILES).schema
