@@ -30,7 +30,7 @@ from playmart.functions import local_date
 from playmart.operators.ingest import ingest_plays
 from playmart.schemas import INGESTED_PLAYS, column_names
 from playmart.session import DEFAULT_TZ, URL_KEY
-from playmart.sources.tables import read_or_none
+from playmart.sources.tables import empty_table, read_or_none
 
 #: Micro-batches that a local day takes before its rows are merged.
 SLOTS = 16
@@ -66,31 +66,41 @@ def stored_days(batch: DataFrame, store: str, days: list[dt.date], before: int |
     return _current(stored if before is None else stored.filter(F.col("epoch") < before))
 
 
+def _once(found: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows equal in ``columns`` once; ``stored`` tells whether any of them is.
+
+    Ranges of day and listener hold equal rows together and make few files of a
+    day, so rows are shuffled once for both.
+    """
+    tasks = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = found.repartitionByRange(tasks, "local_date", "listener_id")
+    return ranges.groupBy(*columns).agg(F.bool_or("stored").alias("stored"))
+
+
 def add_new_rows(batch: DataFrame, epoch_id: int, store: str, tz: str = DEFAULT_TZ) -> list[dt.date]:
     """Store the rows of one micro-batch not stored by earlier epochs.
 
     Returns the local days the micro-batch touched.  Rows equal in every
     column (NULLs equal) are stored once.
     """
-    rows = batch.distinct().withColumn("local_date", local_date("played_at", tz)).persist()
+    rows = batch.withColumn("local_date", local_date("played_at", tz)).persist()
     try:
         # Days in one micro-batch of polls: a handful per poll.
         days = [r[0] for r in rows.select("local_date").distinct().collect()]
         if not days:
             return []
-        added, slot = rows, F.lit(epoch_id % SLOTS)
+        full, found, slot = [], rows.withColumn("stored", F.lit(False)), F.lit(epoch_id % SLOTS)
         earlier = stored_days(batch, store, days, before=epoch_id)
         if earlier is not None:
             taken = {tuple(r) for r in earlier.select("local_date", "slot").distinct().collect()}
             full = [d for d in days if (d, epoch_id % SLOTS) in taken]
             second = [d for d in full if (d, SLOTS) in taken]
-            known = earlier.select(*rows.columns)
-            added = rows.subtract(known).unionByName(known.filter(F.col("local_date").isin(full)))
+            found = found.unionByName(earlier.select(*rows.columns, F.lit(True).alias("stored")))
             slot = F.when(F.col("local_date").isin(second), SLOTS + 1).when(F.col("local_date").isin(full), SLOTS).otherwise(slot)
         (
-            added.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+            _once(found, rows.columns).filter(~F.col("stored") | F.col("local_date").isin(full)).drop("stored")
+            .withColumn("epoch", F.lit(epoch_id).cast("bigint"))
             .withColumn("slot", slot)
-            .hint("rebalance", "local_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("local_date", "slot")
@@ -106,7 +116,7 @@ def read_distinct_rows(spark: SparkSession, store: str) -> DataFrame:
     columns = [c for c in column_names(INGESTED_PLAYS) if c != "batch_id"]
     stored = read_or_none(spark, store)
     if stored is None:
-        return spark.createDataFrame([], INGESTED_PLAYS).select(*columns)
+        return empty_table(spark, INGESTED_PLAYS).select(*columns)
     return _current(stored).select(*columns)
 
 

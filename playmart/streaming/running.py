@@ -19,10 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.operators.analytics import best_rows
 from playmart.session import DEFAULT_TZ
+from playmart.sources.tables import empty_table
 from playmart.streaming.dedup import add_new_rows, stored_days
 
 _PLAY_KEY = ["listener_id", "track_id", "played_at"]
-_CARRIED = ["duration_ms", "album_artist_id", "album_artist_name", "local_date"]
+_CARRIED = ["duration_ms", "album_artist_id", "album_artist_name"]
 
 
 def _write_days(df: DataFrame, path: str) -> None:
@@ -39,7 +40,18 @@ def update_counts(batch: DataFrame, epoch_id: int, root: str, tz: str = DEFAULT_
     days = add_new_rows(batch, epoch_id, f"{root}/seen", tz)
     if not days:
         return
-    plays = best_rows(stored_days(batch, f"{root}/seen", days), _PLAY_KEY, _CARRIED)
+    # A listener's day stays in one task from here on, so only the figures per artist move again.
+    seen = stored_days(batch, f"{root}/seen", days).select("local_date", *_PLAY_KEY, *_CARRIED, "popularity")
+    tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    plays = best_rows(seen.repartition(tasks, "local_date", "listener_id"), ["local_date", *_PLAY_KEY], _CARRIED).persist()
+    try:
+        _write_counts(plays, root)
+    finally:
+        plays.unpersist()
+
+
+def _write_counts(plays: DataFrame, root: str) -> None:
+    """Replace the counts of the days that ``plays`` holds."""
     duration = F.sum(F.coalesce(F.col("duration_ms").cast("bigint"), F.lit(0))).cast("bigint")
     daily = plays.groupBy("listener_id", "local_date").agg(
         F.count(F.lit(1)).alias("plays"),
@@ -77,7 +89,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
 
 
 def daily_plays(spark: SparkSession, root: str) -> DataFrame:

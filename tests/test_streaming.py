@@ -167,3 +167,12 @@ def test_stream_ingest_reads_json_documents(spark, tmp_path):
     got = read_landed_plays(spark, landing)
     want = ingest.ingest_plays(_all_polls(spark))
     assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
+
+
+def test_overlap_is_removed_with_one_shuffle(spark):
+    # Made-up rows: a play found twice, once of them in the store, and a new one.
+    rows = [("2024-12-01", 1, "t1", True), ("2024-12-01", 1, "t1", False), ("2024-12-01", 2, None, False)]
+    found = spark.createDataFrame(rows, "local_date STRING, listener_id BIGINT, track_id STRING, stored BOOLEAN")
+    once = dedup._once(found, found.columns[:3])
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r["listener_id"], r["stored"]) for r in once.collect()) == [(1, True), (2, False)]
