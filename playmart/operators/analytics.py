@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import day_name, iso_week, iso_weekday, week_start, weekend_flag
 from playmart.operators.schedule import batch_time
+from playmart.sources.tables import TASK_ROWS, stage
 
 PLAY_KEY = ["listener_id", "track_id", "played_at"]
 #: Columns of ``plays``, in order.
@@ -485,39 +486,58 @@ def related_artists(plays_df: DataFrame, n: int = 10) -> DataFrame:
     days that both artists occur on, divided by the days that either does;
     ties go to the smaller id.  Pairs are formed inside a listening day, which
     holds no more artists than one person can hear in a day.  Each pair is
-    counted once, smaller id first, and turned round afterwards.  The number of
-    tasks is explicit, since pairs outgrow the plays that tasks are sized by.
+    counted once, smaller id first, and turned round afterwards.
+
+    There are many more pairs than plays, so they are made of numbers, given to
+    the artists in order of their ids.  Ids and names return with the few pairs
+    that are listed.
     """
-    tasks = int(plays_df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = plays_df.filter(F.col("album_artist_id").isNotNull() & F.col("played_at_date").isNotNull())
-    heard = known.select("listener_id", "played_at_date", "album_artist_id").distinct().repartition(
-        tasks, "listener_id", "played_at_date"
-    )
-    artists = known.groupBy("album_artist_id").agg(F.min("album_artist_name").alias("artist_name")).join(
-        heard.groupBy("album_artist_id").agg(F.count(F.lit(1)).alias("days")), "album_artist_id"
-    )
+    artists = _numbered_artists(known)
+    numbers = artists.select("album_artist_id", "number")
+    tasks = max(
+        int(plays_df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        (artists.agg(F.sum("plays")).first()[0] or 0) // TASK_ROWS,
+    )
+    heard = known.select("listener_id", "played_at_date", "album_artist_id").join(numbers, "album_artist_id").drop(
+        "album_artist_id"
+    ).repartition(tasks, "listener_id", "played_at_date").distinct()
+    days = heard.groupBy("number").agg(F.count(F.lit(1)).alias("days"))
     pairs = (
-        heard.join(heard.withColumnRenamed("album_artist_id", "related_artist_id"), ["listener_id", "played_at_date"])
-        .filter("album_artist_id < related_artist_id")
-        .groupBy("album_artist_id", "related_artist_id").agg(F.count(F.lit(1)).alias("shared_days"))
+        heard.join(heard.withColumnRenamed("number", "related"), ["listener_id", "played_at_date"])
+        .filter("number < related")
+        .groupBy("number", "related").agg(F.count(F.lit(1)).alias("shared_days"))
     )
-    turned = F.struct(F.col("related_artist_id").alias("album_artist_id"), F.col("album_artist_id").alias("related_artist_id"))
-    both = F.array(F.struct("album_artist_id", "related_artist_id"), turned)
-    pairs = pairs.select(F.explode(both).alias("pair"), "shared_days").select("pair.*", "shared_days")
-    related = artists.select(
-        F.col("album_artist_id").alias("related_artist_id"),
-        F.col("artist_name").alias("related_artist_name"),
-        F.col("days").alias("related_days"),
+    scored = pairs.join(days, "number").join(days.toDF("related", "related_days"), "related").select(
+        "number", "related", "shared_days",
+        (F.col("shared_days") / (F.col("days") + F.col("related_days") - F.col("shared_days"))).alias("similarity"),
     )
-    scored = pairs.join(artists, "album_artist_id").join(related, "related_artist_id").withColumn(
-        "similarity", F.col("shared_days") / (F.col("days") + F.col("related_days") - F.col("shared_days"))
+    turned = F.struct(F.col("related").alias("number"), F.col("number").alias("related"))
+    both = scored.select(F.explode(F.array(F.struct("number", "related"), turned)).alias("pair"), "shared_days", "similarity")
+    listed = _ranked_top_per(both.select("pair.*", "shared_days", "similarity"), "number", "similarity", "related", n)
+    related = artists.select(
+        F.col("number").alias("related"),
+        F.col("album_artist_id").alias("related_artist_id"), F.col("artist_name").alias("related_artist_name"),
     )
-    return _ranked_top_per(scored, "album_artist_id", "similarity", "related_artist_id", n).select(
+    return listed.join(artists, "number").join(related, "related").select(
         "album_artist_id", "artist_name", "rank", "related_artist_id", "related_artist_name",
         "shared_days", "similarity",
     )
 
 
+def _numbered_artists(known: DataFrame) -> DataFrame:
+    """Lead artists with name, plays and a ``number``; a greater id has a greater number.
+
+    They are stored, since numbers would not be the same if worked out again.
+    """
+    artists = known.groupBy("album_artist_id").agg(
+        F.min("album_artist_name").alias("artist_name"), F.count(F.lit(1)).alias("plays")
+    )
+    tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = artists.repartitionByRange(tasks, "album_artist_id").sortWithinPartitions("album_artist_id")
+    return stage(in_order.withColumn("number", F.monotonically_increasing_id()), "numbered-artists")
+
+
 def recommend_tracks(plays_df: DataFrame, n: int = 10) -> DataFrame:
     """For each listener, up to ``n`` unheard tracks by artists related to their favourites.
 
@@ -532,7 +552,7 @@ def recommend_tracks(plays_df: DataFrame, n: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("play_count"),
     ).filter(F.col("album_artist_id").isNotNull())
     order = Window.partitionBy("album_artist_id").orderBy(F.desc("play_count"), "track_id")
-    tracks = tracks.withColumn("place", F.row_number().over(order))
+    placed = tracks.drop("track_name").withColumn("place", F.row_number().over(order))
 
     favourites = top_artists_per_listener(plays_df).select("listener_id", "album_artist_id")
     related = related_artists(plays_df).select("album_artist_id", "related_artist_id")
@@ -543,10 +563,13 @@ def recommend_tracks(plays_df: DataFrame, n: int = 10) -> DataFrame:
     heard_of = heard.join(tracks, "track_id").groupBy("listener_id", "album_artist_id").agg(F.count(F.lit(1)).alias("heard"))
 
     wanted = suggested.join(heard_of, ["listener_id", "album_artist_id"], "left")
-    candidates = wanted.join(tracks, "album_artist_id").filter(F.col("place") <= n + F.coalesce("heard", F.lit(0)))
+    candidates = wanted.join(placed, "album_artist_id").filter(
+        F.col("place") <= n + F.coalesce("heard", F.lit(0))
+    ).select("listener_id", "track_id", "suggested_by", "play_count")
     unheard = candidates.join(heard, ["listener_id", "track_id"], "left_anti")
     best = Window.partitionBy("listener_id").orderBy(F.desc("suggested_by"), F.desc("play_count"), "track_id")
-    return unheard.withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= n).select(
+    listed = unheard.withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= n)
+    return listed.join(tracks.drop("play_count"), "track_id").select(
         "listener_id", "rank", "track_id", "track_name", "album_artist_id", "suggested_by", "play_count"
     )
 

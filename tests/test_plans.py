@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.operators import star
+from playmart.operators import analytics, star
 from playmart.plans import feed, reports, warehouse
 from tests.conftest import data_dir
 
@@ -56,6 +56,22 @@ def test_duplicate_deliveries_never_read_items(spark):
     assert sorted(c.split(":")[0] for c in read.split(",")) == ["listener_id", "poll_id", "polled_at"]
 
 
+def test_artist_pairs_are_counted_by_number(spark):
+    # Made-up plays: ids as long as real ones, which every pair would carry twice.
+    plays = spark.range(400).select(
+        (F.col("id") % 4).alias("listener_id"), F.lit("2024-10-25").cast("date").alias("played_at_date"),
+        F.format_string("artist-with-a-long-id-%03d", F.col("id") % 30).alias("album_artist_id"),
+        F.lit("Artist").alias("album_artist_name"),
+    )
+    related = analytics.related_artists(plays)
+    counted = [line for line in _formatted(related).splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    assert any("number" in line and "related" in line for line in counted), counted
+    assert not any("related_artist_id" in line for line in counted), counted
+    first = related.where("album_artist_id = 'artist-with-a-long-id-000'").orderBy("rank").collect()
+    # Artists of odd and of even numbers are heard by different listeners; ties go to the smaller id.
+    assert [r["related_artist_id"][-3:] for r in first] == [f"{i:03d}" for i in range(2, 22, 2)]
+
+
 def test_hot_album_is_split_in_the_fact_join(spark):
     # Made-up tracks: one album holds nearly all plays.
     plays = spark.range(60_000).select(
